@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import controls as C
 from ledgerlens.plans import reports as R
 from ledgerlens.sources.tables import load_shop
 
@@ -136,3 +137,84 @@ def status_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_distinct_buyers_by_month(load_shop(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Controls
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return C.table_counts(load_shop(spark, root))
+
+
+def report_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return C.report_row_counts(C.first_reports(load_shop(spark, root)))
+
+
+def recompute_top_product(spark: SparkSession, root: str) -> DataFrame:
+    return C.recompute_top_product(load_shop(spark, root))
+
+
+def recompute_top_category(spark: SparkSession, root: str) -> DataFrame:
+    return C.recompute_top_category(load_shop(spark, root))
+
+
+def recompute_product_revenue_all(spark: SparkSession, root: str) -> DataFrame:
+    return C.recompute_product_revenue_all(load_shop(spark, root))
+
+
+def drill_down_frequent_user(spark: SparkSession, root: str) -> DataFrame:
+    return C.drill_down_frequent_user(load_shop(spark, root))
+
+
+def inactive_user_history(spark: SparkSession, root: str) -> DataFrame:
+    return C.inactive_user_history(load_shop(spark, root))
+
+
+def inactive_user_verdict(spark: SparkSession, root: str) -> DataFrame:
+    return C.inactive_user_verdict(load_shop(spark, root))
+
+
+def spot_check_user_spend(spark: SparkSession, root: str) -> DataFrame:
+    return C.spot_check_user_spend(load_shop(spark, root).orders, user_id=42)
+
+
+def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    return C.orphan_counts(load_shop(spark, root))
+
+
+def edge_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return C.edge_value_counts(load_shop(spark, root).products)
+
+
+def preview_users(spark: SparkSession, root: str) -> DataFrame:
+    return C.preview(load_shop(spark, root).users, ["id", "email", "name", "active"])
+
+
+def preview_products(spark: SparkSession, root: str) -> DataFrame:
+    return C.preview(load_shop(spark, root).products, ["id", "code", "name", "price", "stock"])
+
+
+def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    return C.order_summary(load_shop(spark, root))
+
+
+def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return C.reconcile_order_totals(load_shop(spark, root))
+
+
+def reconcile_mismatch_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return C.reconcile_mismatch_by_month(load_shop(spark, root))
+
+
+def join_fanout(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return C.join_fanout(shop.orders, shop.order_items, "order_id")
+
+
+def report_grain_checks(spark: SparkSession, root: str) -> DataFrame:
+    return C.report_grain_checks(C.grain_keys(load_shop(spark, root)))
+
+
+def user_email_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return C.user_email_clashes(load_shop(spark, root).users)

@@ -71,7 +71,11 @@ def exact_above_mean(df: DataFrame, value: str) -> Column:
 
 
 def grain_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the row count and the number of distinct key tuples (NULL included)."""
-    key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
-    key_count = df.select(key.alias("k")).distinct().agg(F.count(F.lit(1))).scalar()
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select("row_count", key_count.alias("key_count"))
+    """One row: the row count and the number of distinct key tuples (NULL included).
+
+    One pass: group on the key (NULL forms its own group), then sum the group
+    sizes and count the groups.
+    """
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                      F.count(F.lit(1)).alias("key_count"))
