@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import controls as C
+from ledgerlens.plans import quality as Q
 from ledgerlens.plans import reports as R
 from ledgerlens.sources.tables import load_shop
 
@@ -218,3 +219,15 @@ def report_grain_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def user_email_clashes(spark: SparkSession, root: str) -> DataFrame:
     return C.user_email_clashes(load_shop(spark, root).users)
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def stored_table_violations(spark: SparkSession, root: str) -> DataFrame:
+    return Q.stored_table_violations(load_shop(spark, root))
+
+
+def check_table_schemas(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_table_schemas(spark, root)
