@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import controls as C
+from ledgerlens.plans import intake as I
 from ledgerlens.plans import quality as Q
 from ledgerlens.plans import reports as R
+from ledgerlens.session import fresh_workspace
 from ledgerlens.sources.tables import load_shop
 
 
@@ -231,3 +233,55 @@ def stored_table_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def check_table_schemas(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_table_schemas(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Intake loads (each run writes into a fresh folder under the shared checkpoint root)
+
+
+def _single_load(spark: SparkSession, root: str, table: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    intake = I.read_intake(spark, root)
+    loaders = {"users": I.load_users, "products": I.load_products, "orders": I.load_orders,
+               "order_items": I.load_lines}
+    workspace = fresh_workspace(spark, f"load-{table}")
+    I.run_loads({table: loaders[table](intake[table], shop)}, workspace)
+    return I.committed_outcomes(spark, workspace, [table]).drop("table_name").orderBy("batch_id")
+
+
+def load_user_intake(spark: SparkSession, root: str) -> DataFrame:
+    return _single_load(spark, root, "users")
+
+
+def load_product_intake(spark: SparkSession, root: str) -> DataFrame:
+    return _single_load(spark, root, "products")
+
+
+def load_order_intake(spark: SparkSession, root: str) -> DataFrame:
+    return _single_load(spark, root, "orders")
+
+
+def load_line_intake(spark: SparkSession, root: str) -> DataFrame:
+    return _single_load(spark, root, "order_items")
+
+
+def load_all_intake(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    workspace = fresh_workspace(spark, "load-all")
+    I.run_loads(I.load_chain(I.read_intake(spark, root), shop), workspace)
+    I.table_totals(shop, workspace).write.parquet(f"{workspace}/report/table_totals")
+    return I.committed_outcomes(spark, workspace).orderBy("table_name", "batch_id")
+
+
+def resume_intake_load(spark: SparkSession, root: str, stop_after: int = 5) -> DataFrame:
+    """Stop the full load after ``stop_after`` committed batches, restart it, then run it once more."""
+    shop = load_shop(spark, root)
+    workspace = fresh_workspace(spark, "load-resume")
+    I.run_loads(I.load_chain(I.read_intake(spark, root), shop), workspace, budget=stop_after)
+    for _ in range(2):
+        I.run_loads(I.load_chain(I.read_intake(spark, root), shop), workspace)
+    return I.table_totals(shop, workspace).orderBy("table_name")
+
+
+def intake_violations(spark: SparkSession, root: str) -> DataFrame:
+    return I.intake_violations(I.load_each(I.read_intake(spark, root), load_shop(spark, root)))
