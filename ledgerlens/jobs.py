@@ -9,13 +9,16 @@ default parameters of their report; call the functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators import deletes as D
 from ledgerlens.plans import controls as C
 from ledgerlens.plans import intake as I
 from ledgerlens.plans import quality as Q
 from ledgerlens.plans import reports as R
 from ledgerlens.session import fresh_workspace
-from ledgerlens.sources.tables import load_shop
+from ledgerlens.sources import storage as S
+from ledgerlens.sources.tables import load_shop, read_table
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -285,3 +288,37 @@ def resume_intake_load(spark: SparkSession, root: str, stop_after: int = 5) -> D
 
 def intake_violations(spark: SparkSession, root: str) -> DataFrame:
     return I.intake_violations(I.load_each(I.read_intake(spark, root), load_shop(spark, root)))
+
+
+# ---------------------------------------------------------------------------
+# Deletes and storage
+
+
+def apply_delete_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the delete requests, write the surviving five tables, return each request's outcome."""
+    shop = load_shop(spark, root)
+    plan = D.plan_deletes(shop, read_table(spark, root, "delete_requests"))
+    workspace = fresh_workspace(spark, "deletes")
+    for name, df in D.surviving(shop, plan).items():
+        df.write.parquet(f"{workspace}/tables/{name}")
+    plan.outcomes.write.parquet(f"{workspace}/outcomes")
+    return spark.read.parquet(f"{workspace}/outcomes").orderBy("request_id")
+
+
+def blocked_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return D.blocking_rows(load_shop(spark, root), read_table(spark, root, "delete_requests"))
+
+
+def write_order_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Write orders laid out by status and user, read them back and count per status."""
+    workspace = fresh_workspace(spark, "order-layout")
+    S.write_order_layout(load_shop(spark, root).orders, f"{workspace}/orders")
+    back = S.read_order_layout(spark, f"{workspace}/orders")
+    return back.groupBy("status").agg(F.count(F.lit(1)).alias("row_count")).orderBy("status")
+
+
+def reload_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Drop and rebuild the shop tables in a fresh catalog database, writing only clean tables."""
+    workspace = fresh_workspace(spark, "reload")
+    database = "shop_" + workspace.rstrip("/").rsplit("-", 1)[-1]
+    return S.reload_tables(spark, load_shop(spark, root).by_name(), database, f"{workspace}/warehouse")
