@@ -19,6 +19,8 @@ from ledgerlens.plans import reports as R
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources import storage as S
 from ledgerlens.sources.tables import load_shop, read_table
+from ledgerlens.streaming import late_orders as LT
+from ledgerlens.streaming import order_intake as ST
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -322,3 +324,29 @@ def reload_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     workspace = fresh_workspace(spark, "reload")
     database = "shop_" + workspace.rstrip("/").rsplit("-", 1)[-1]
     return S.reload_tables(spark, load_shop(spark, root).by_name(), database, f"{workspace}/warehouse")
+
+
+# ---------------------------------------------------------------------------
+# Streams over the order intake (read in arrival order from the intake file)
+
+
+def _order_intake_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ST.intake_stream(spark, root, file_glob="order_intake.parquet")
+
+
+def stream_order_intake(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    job = ST.run_order_intake(spark, _order_intake_stream(spark, root), shop.users, shop.orders,
+                              fresh_workspace(spark, "intake-stream"))
+    return job.outcomes().orderBy("batch_id")
+
+
+def stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    workspace = fresh_workspace(spark, "intake-stream")
+    ST.run_order_intake(spark, _order_intake_stream(spark, root), shop.users, shop.orders, workspace)
+    return ST.run_status_totals(spark, workspace).orderBy("status")
+
+
+def late_order_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return LT.run_late_order_counts(spark, _order_intake_stream(spark, root), fresh_workspace(spark, "late-orders"))
