@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import deletes as D
+from ledgerlens.plans import audit as A
 from ledgerlens.plans import controls as C
 from ledgerlens.plans import intake as I
 from ledgerlens.plans import quality as Q
@@ -350,3 +351,8 @@ def stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def late_order_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     return LT.run_late_order_counts(spark, _order_intake_stream(spark, root), fresh_workspace(spark, "late-orders"))
+
+
+def shop_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The smoke audit's result sets in one table (``result_set``, ``row`` as JSON)."""
+    return A.as_one_table(A.shop_audit(load_shop(spark, root)))
