@@ -148,9 +148,13 @@ def _agree(reported: Column, recomputed: Column) -> Column:
     return reported.eqNullSafe(recomputed).alias("ok")
 
 
-def recompute_top_product(shop: Shop, statuses=None) -> DataFrame:
-    """Recompute the top product's revenue from its lines; ``ok`` is NULL-safe equality."""
-    top = (R.top_products_by_revenue(shop, n=1, statuses=statuses)
+def recompute_top_product(shop: Shop, statuses=None, report: DataFrame | None = None) -> DataFrame:
+    """Recompute the top product's revenue from its lines; ``ok`` is NULL-safe equality.
+
+    ``report`` defaults to ``top_products_by_revenue``; pass another result to check it.
+    """
+    report = R.top_products_by_revenue(shop, statuses=statuses) if report is None else report
+    top = (top_n(report, 1, [F.desc("revenue"), F.asc("product_id")])
            .select("product_id", F.col("revenue").alias("reported")))
     lines = shop.order_items.join(F.broadcast(top.select("product_id")), "product_id")
     orders = R.scoped_orders(shop.orders, statuses).select(F.col("id").alias("order_id"))
@@ -172,9 +176,10 @@ FROM top LEFT JOIN rec ON rec.product_id = top.product_id
 """
 
 
-def recompute_top_category(shop: Shop, statuses=SETTLED_STATUSES) -> DataFrame:
+def recompute_top_category(shop: Shop, statuses=SETTLED_STATUSES, report: DataFrame | None = None) -> DataFrame:
     """Recompute the top category's revenue in the report's own settled scope."""
-    top = (R.top_categories_by_revenue(shop, n=1, statuses=statuses)
+    report = R.top_categories_by_revenue(shop, statuses=statuses) if report is None else report
+    top = (top_n(report, 1, [F.desc("revenue"), F.asc("category_id")])
            .select("category_id", F.col("revenue").alias("reported")))
     members = (shop.products.join(F.broadcast(top.select("category_id")), "category_id")
                .select(F.col("id").alias("product_id"), "category_id"))
@@ -264,14 +269,10 @@ ORDER BY o.created_at NULLS LAST, o.id
 """
 
 
-def _first_inactive(shop: Shop, days: int, as_of) -> DataFrame:
-    rep = R.inactive_users(shop, days=days, as_of=as_of)
-    return rep.agg(F.min("user_id").alias("user_id")).where(F.col("user_id").isNotNull())
-
-
-def _recount(shop: Shop, days: int, as_of) -> DataFrame:
-    """For the lowest-id inactive user: orders since the cutoff and overall."""
-    user = _first_inactive(shop, days, as_of)
+def _recount(shop: Shop, days: int, as_of, report: DataFrame | None) -> DataFrame:
+    """For the lowest-id user of an inactivity report: orders since the cutoff and overall."""
+    report = R.inactive_users(shop, days=days, as_of=as_of) if report is None else report
+    user = report.agg(F.min("user_id").alias("user_id")).where(F.col("user_id").isNotNull())
     cutoff = lookback_cutoff(as_of, days)
     mine = shop.orders.join(F.broadcast(user), "user_id")
     counts = mine.groupBy("user_id").agg(F.count_if(F.col("created_at") >= cutoff).alias("recent"),
@@ -282,9 +283,10 @@ def _recount(shop: Shop, days: int, as_of) -> DataFrame:
                       F.coalesce("overall", zero).alias("overall"))
 
 
-def inactive_user_history(shop: Shop, days: int = 90, as_of: dt.date | str = R.AS_OF) -> DataFrame:
+def inactive_user_history(shop: Shop, days: int = 90, as_of: dt.date | str = R.AS_OF,
+                          report: DataFrame | None = None) -> DataFrame:
     """Orders of the lowest-id inactive user inside the window (must be 0) and overall."""
-    return _recount(shop, days, as_of).select(
+    return _recount(shop, days, as_of, report).select(
         "user_id", F.col("recent").alias("recent_orders"), F.col("overall").alias("all_orders"))
 
 
@@ -302,9 +304,10 @@ VERDICT_INACTIVE = "CORRECTO: Es inactivo"
 VERDICT_ACTIVE = "ERROR: Tiene órdenes"
 
 
-def inactive_user_verdict(shop: Shop, days: int = 60, as_of: dt.date | str = R.AS_OF) -> DataFrame:
+def inactive_user_verdict(shop: Shop, days: int = 60, as_of: dt.date | str = R.AS_OF,
+                          report: DataFrame | None = None) -> DataFrame:
     """Recount the lowest-id inactive user's recent orders and label the outcome."""
-    out = _recount(shop, days, as_of)
+    out = _recount(shop, days, as_of, report)
     return out.select("user_id", F.col("recent").alias("found"),
                       F.when(F.col("recent") == 0, VERDICT_INACTIVE).otherwise(VERDICT_ACTIVE).alias("verdict"))
 

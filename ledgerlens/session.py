@@ -38,10 +38,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local folder would break on a cluster,
-    so local callers such as tests set one themselves before calling.
+    Falls back to a folder already registered with
+    ``SparkContext.setCheckpointDir``.  Raises when neither exists: a
+    machine-local default would break on a cluster, so local callers such as
+    tests register one themselves.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work files")
     return configured
