@@ -274,7 +274,7 @@ def load_line_intake(spark: SparkSession, root: str) -> DataFrame:
 def load_all_intake(spark: SparkSession, root: str) -> DataFrame:
     shop = load_shop(spark, root)
     workspace = fresh_workspace(spark, "load-all")
-    I.run_loads(I.load_chain(I.read_intake(spark, root), shop), workspace)
+    I.run_chain(I.read_intake(spark, root), shop, workspace)
     I.table_totals(shop, workspace).write.parquet(f"{workspace}/report/table_totals")
     return I.committed_outcomes(spark, workspace).orderBy("table_name", "batch_id")
 
@@ -283,9 +283,9 @@ def resume_intake_load(spark: SparkSession, root: str, stop_after: int = 5) -> D
     """Stop the full load after ``stop_after`` committed batches, restart it, then run it once more."""
     shop = load_shop(spark, root)
     workspace = fresh_workspace(spark, "load-resume")
-    I.run_loads(I.load_chain(I.read_intake(spark, root), shop), workspace, budget=stop_after)
+    I.run_chain(I.read_intake(spark, root), shop, workspace, budget=stop_after)
     for _ in range(2):
-        I.run_loads(I.load_chain(I.read_intake(spark, root), shop), workspace)
+        I.run_chain(I.read_intake(spark, root), shop, workspace)
     return I.table_totals(shop, workspace).orderBy("table_name")
 
 
