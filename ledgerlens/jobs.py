@@ -356,3 +356,11 @@ def late_order_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
 def shop_audit(spark: SparkSession, root: str) -> DataFrame:
     """The smoke audit's result sets in one table (``result_set``, ``row`` as JSON)."""
     return A.as_one_table(A.shop_audit(load_shop(spark, root)))
+
+
+def exact_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return C.exact_distinct_buyers_by_month(load_shop(spark, root))
+
+
+def duplicate_line_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return C.duplicate_line_pairs(load_shop(spark, root))

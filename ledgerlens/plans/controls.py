@@ -496,3 +496,33 @@ SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized, count
 FROM shop_users WHERE email IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2 ORDER BY 1
 """
+
+
+def exact_distinct_buyers_by_month(shop: Shop) -> DataFrame:
+    """Exact distinct buyers per order month (all statuses): the control for the estimate."""
+    pairs = (shop.orders.where(F.col("created_at").isNotNull())
+             .select(month_start("created_at").alias("month"), "user_id").distinct())
+    return (pairs.groupBy("month").agg(F.count("user_id").alias("buyers")).orderBy("month"))
+
+
+EXACT_DISTINCT_BUYERS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(DISTINCT user_id) AS buyers
+FROM shop_orders WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
+def duplicate_line_pairs(shop: Shop) -> DataFrame:
+    """Order/product pairs stored on more than one line, with their lines, units and id range."""
+    agg = (shop.order_items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+           .groupBy("order_id", "product_id")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                F.min("id").alias("min_line_id"), F.max("id").alias("max_line_id")))
+    return agg.where(F.col("lines") > 1).orderBy("order_id", "product_id")
+
+
+DUPLICATE_LINE_PAIRS_SQL = """
+SELECT order_id, product_id, count(*) AS lines, sum(quantity) AS units, min(id) AS min_line_id,
+       max(id) AS max_line_id
+FROM shop_order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1 ORDER BY 1, 2
+"""

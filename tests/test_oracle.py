@@ -49,3 +49,12 @@ def test_matches_duckdb(spark, connections, name, where):
     if name in UNORDERED:
         got, expected = sorted(got, key=repr), sorted(expected, key=repr)
     assert got == expected
+
+
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_buyer_estimate_within_five_percent(spark, connections, where):
+    folder, _ = connections[where]
+    estimate = {r.month: r.buyers_estimate for r in jobs.approx_distinct_buyers_by_month(spark, folder).collect()}
+    exact = {r.month: r.buyers for r in jobs.exact_distinct_buyers_by_month(spark, folder).collect()}
+    assert estimate.keys() == exact.keys()
+    assert all(abs(estimate[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
