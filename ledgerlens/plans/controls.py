@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import lookback_cutoff, month_start
 from ledgerlens.functions.money import MONEY_SUM
-from ledgerlens.operators.patterns import absent_from, grain_counts, top_n
+from ledgerlens.operators.patterns import absent_from, grain_counts, skew_safe_join, top_n
 from ledgerlens.plans import reports as R
 from ledgerlens.sources.schemas import SETTLED_STATUSES, STORED_SPECS
 from ledgerlens.sources.tables import Shop
@@ -185,7 +185,7 @@ def recompute_top_category(shop: Shop, statuses=SETTLED_STATUSES, report: DataFr
                .select(F.col("id").alias("product_id"), "category_id"))
     orders = R.scoped_orders(shop.orders, statuses).select(F.col("id").alias("order_id"))
     lines = shop.order_items.join(orders, "order_id", "left_semi")
-    recomputed = (lines.join(members, "product_id")
+    recomputed = (skew_safe_join(lines, members, "product_id", salt_by=["id"])
                   .groupBy("category_id").agg(F.sum("subtotal").cast(MONEY_SUM).alias("recomputed")))
     out = top.join(recomputed, "category_id", "left")
     return out.select("category_id", "reported", "recomputed", _agree(F.col("reported"), F.col("recomputed")))
@@ -438,7 +438,8 @@ def order_summary(shop: Shop) -> DataFrame:
     lines = shop.order_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units"))
     users = shop.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"), "email")
-    orders = shop.orders.select(F.col("id").alias("order_id"), "user_id", "total", "status").join(users, "user_id")
+    orders = shop.orders.select(F.col("id").alias("order_id"), "user_id", "total", "status")
+    orders = skew_safe_join(orders, users, "user_id", salt_by=["order_id"])
     out = orders.join(lines, "order_id", "left")
     return out.select("order_id", "user_name", "email", "total", "status",
                       F.coalesce("line_count", F.lit(0).cast("bigint")).alias("line_count"),

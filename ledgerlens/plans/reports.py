@@ -30,7 +30,8 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.dates import day_of, lookback_cutoff, month_start, ntz
 from ledgerlens.functions.money import MONEY_SUM, mean_money
-from ledgerlens.operators.patterns import absent_from, exact_above_mean, present_in, top_n, with_attributes
+from ledgerlens.operators.patterns import (absent_from, exact_above_mean, present_in, skew_safe_join, top_n,
+                                           with_attributes)
 from ledgerlens.sources.schemas import CANCELLED, SETTLED_STATUSES
 from ledgerlens.sources.tables import Shop
 
@@ -343,7 +344,8 @@ def monthly_revenue_by_category(shop: Shop, statuses=SETTLED_STATUSES) -> DataFr
     per = lines.groupBy("product_id", "month", "order_id").agg(
         F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"))
     owners = shop.products.select(F.col("id").alias("product_id"), "category_id")
-    per = present_in(per.join(owners, "product_id"), "category_id", shop.categories)
+    per = present_in(skew_safe_join(per, owners, "product_id", salt_by=["order_id", "month"]),
+                     "category_id", shop.categories)
     agg = per.groupBy("category_id", "month").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").alias("units"),
         F.count_distinct("order_id").alias("orders"))
