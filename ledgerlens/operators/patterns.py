@@ -82,7 +82,8 @@ def grain_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   salt_by: Sequence[str] | None = None, max_buckets: int = 64) -> DataFrame:
+                   salt_by: Sequence[str] | None = None, max_buckets: int = 64,
+                   counts_from: DataFrame | None = None) -> DataFrame:
     """Join a large ``fact`` to ``dim`` on a ``key`` that may be hot, splitting hot keys.
 
     A key is hot when it holds more than 1/P of the fact rows (P = shuffle
@@ -93,10 +94,16 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     went before) and the dimension rows of hot keys are replicated once per
     salt with ``explode(sequence(...))``; all other rows use salt 0.  The
     result equals ``fact.join(dim, key, how)`` for ``inner`` and ``left``.
+
+    ``counts_from`` finds the hot keys in a cheaper plan with the same
+    ``key`` values as ``fact`` (e.g. the input of a chain of row-preserving
+    left joins), so a chain of these joins does not recompute its earlier
+    links to count keys.
     """
     parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, min(parts, max_buckets))
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_sk_n"))
+    source = fact if counts_from is None else counts_from
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_sk_n"))
     total = counts.agg(F.sum("_sk_n")).scalar()
     hot = counts.where(F.col("_sk_n") * parts > total).select(key)
     marked = hot.withColumn("_sk_hot", F.lit(True))
