@@ -364,3 +364,7 @@ def exact_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_line_pairs(spark: SparkSession, root: str) -> DataFrame:
     return C.duplicate_line_pairs(load_shop(spark, root))
+
+
+def user_spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return C.user_spend_reconciliation(load_shop(spark, root))

@@ -330,11 +330,11 @@ FROM f
 def order_reconciliation(shop: Shop) -> DataFrame:
     """Per order: header total, summed line subtotals (0.00 without lines) and the gap."""
     lines = shop.order_items.groupBy("order_id").agg(F.sum("subtotal").alias("line_sum"))
-    orders = shop.orders.select(F.col("id").alias("order_id"), "total", "status", "created_at")
+    orders = shop.orders.select(F.col("id").alias("order_id"), "user_id", "total", "status", "created_at")
     both = orders.join(lines, "order_id", "left")
     detail = F.coalesce(F.col("line_sum"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM)
     return both.select(
-        "order_id", "total", "status", "created_at", detail.alias("detail_total"),
+        "order_id", "user_id", "total", "status", "created_at", detail.alias("detail_total"),
         F.col("line_sum").isNull().alias("no_lines"),
         (F.col("total") - detail).cast("decimal(23,2)").alias("difference"))
 
@@ -357,6 +357,38 @@ ORDER BY o.id
 """
 
 
+def user_spend_reconciliation(shop: Shop, statuses=None) -> DataFrame:
+    """Per user: header spend of the orders in scope against the line revenue of the same orders.
+
+    Two money measures of one customer that should agree; users whose gap is
+    not zero point at orders whose header total and lines disagree.  Lines
+    are summed per order before the join, so a header total is never
+    repeated by a one-to-many join, and the per-user sums are partial sums on
+    the map side (a user holding a third of all orders costs one row per map
+    task before the shuffle).  Scope as in the reports: not cancelled by
+    default.
+    """
+    rec = R.scoped_orders(order_reconciliation(shop), statuses)
+    agg = rec.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total").cast(MONEY_SUM).alias("header_spend"),
+        F.sum("detail_total").cast("decimal(32,2)").alias("line_revenue"),
+        F.sum("difference").cast("decimal(33,2)").alias("gap"),
+        F.count_if(F.col("difference") != 0).alias("mismatched_orders"))
+    return agg.orderBy(F.asc_nulls_last("user_id"))
+
+
+USER_SPEND_RECONCILIATION_SQL = """
+WITH l AS (SELECT order_id, sum(subtotal) AS s FROM shop_order_lines GROUP BY order_id),
+r AS (SELECT o.user_id, o.total, coalesce(l.s, 0) AS d
+      FROM shop_orders o LEFT JOIN l ON l.order_id = o.id WHERE o.status <> 'cancelled')
+SELECT user_id, count(*) AS order_count, CAST(sum(total) AS DECIMAL(22,2)) AS header_spend,
+       CAST(sum(d) AS DECIMAL(32,2)) AS line_revenue, CAST(sum(total - d) AS DECIMAL(33,2)) AS gap,
+       count(*) FILTER (WHERE total - d <> 0) AS mismatched_orders
+FROM r GROUP BY user_id ORDER BY user_id NULLS LAST
+"""
+
+
 def reconcile_mismatch_by_month(shop: Shop) -> DataFrame:
     """Per order month and status: orders, mismatches, orders without lines, net and absolute gap."""
     rec = order_reconciliation(shop).where(F.col("created_at").isNotNull())

@@ -245,3 +245,14 @@ def test_qualifying_customers_on_mini_table(spark):
     assert [r.user_id for r in R.qualifying_customers(t, 2, None).collect()] == ["A", "B"]
     assert [r.user_id for r in R.qualifying_customers(t, None, "200").collect()] == ["A", "C"]
     assert [r.user_id for r in R.qualifying_customers(t, 2, "200").collect()] == ["A", "B", "C"]
+
+
+def test_user_spend_reconciliation_on_boundary_orders(edge):
+    # Cancelled orders 6 and 8 are out of scope; orders without lines count 0.00 of line revenue.
+    got = [tuple(r) for r in C.user_spend_reconciliation(edge).collect()]
+    assert got == [(1, 3, D("500.00"), D("300.00"), D("200.00"), 1),
+                   (2, 2, D("500.01"), D("0.00"), D("500.01"), 2),
+                   (3, 1, D("50.00"), D("0.00"), D("50.00"), 1),
+                   (5, 1, D("10.00"), D("0.00"), D("10.00"), 1)]
+    everything = {r.user_id: r.order_count for r in C.user_spend_reconciliation(edge, statuses="all").collect()}
+    assert everything == {1: 3, 2: 3, 3: 1, 4: 1, 5: 1}
