@@ -58,16 +58,25 @@ def with_attributes(df: DataFrame, key: str, dim: DataFrame, columns: dict[str,
     return left.join(side, key, how)
 
 
-def exact_above_mean(df: DataFrame, value: str) -> Column:
+def mean_stats(df: DataFrame, value: str, **extra: Column) -> Column:
+    """One-row scalar subquery: struct of ``s`` = sum and ``n`` = count of ``value``, plus ``extra``.
+
+    All fields come from one aggregate, so every use of the struct shares a
+    single subquery run over ``df``.
+    """
+    fields = [F.sum(value).alias("s"), F.count(value).alias("n")] + [c.alias(k) for k, c in extra.items()]
+    return df.agg(F.struct(*fields).alias("stats")).scalar()
+
+
+def exact_above_mean(df: DataFrame, value: str, stats: Column | None = None) -> Column:
     """Predicate: ``value`` strictly above the exact mean of ``value`` over ``df``.
 
     Written as ``value * n > sum`` so no rounded quotient is compared.  The
-    totals come from an uncorrelated scalar subquery that Spark runs once.
+    totals come from an uncorrelated scalar subquery (``mean_stats``) that
+    Spark runs once.
     """
-    stats = df.agg(F.sum(value).alias("s"), F.count(value).alias("n"))
-    total = stats.select("s").scalar()
-    count = stats.select("n").scalar()
-    return F.col(value) * count > total
+    stats = mean_stats(df, value) if stats is None else stats
+    return F.col(value) * stats["n"] > stats["s"]
 
 
 def grain_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.dates import day_of, lookback_cutoff, month_start, ntz
 from ledgerlens.functions.money import MONEY_SUM, mean_money
-from ledgerlens.operators.patterns import (absent_from, exact_above_mean, present_in, skew_safe_join, top_n,
-                                           with_attributes)
+from ledgerlens.operators.patterns import (absent_from, exact_above_mean, mean_stats, present_in, skew_safe_join,
+                                           top_n, with_attributes)
 from ledgerlens.sources.schemas import CANCELLED, SETTLED_STATUSES
 from ledgerlens.sources.tables import Shop
 
@@ -312,10 +312,10 @@ ORDER BY product_count DESC, c.id
 def category_revenue_share(shop: Shop, statuses=None) -> DataFrame:
     """Each category's share of all counted line revenue, and whether it beats the mean."""
     rev = category_revenue(shop, statuses)
-    total = rev.agg(F.sum("revenue")).scalar()
+    stats = mean_stats(rev, "revenue")
     out = rev.select("category_id", "revenue",
-                     (F.col("revenue").cast("double") / total.cast("double")).alias("share"),
-                     exact_above_mean(rev, "revenue").alias("above_mean"))
+                     (F.col("revenue").cast("double") / stats["s"].cast("double")).alias("share"),
+                     exact_above_mean(rev, "revenue", stats).alias("above_mean"))
     return out.orderBy(F.desc("revenue"), "category_id")
 
 
@@ -501,10 +501,9 @@ LIMIT 5
 def above_average_spenders(shop: Shop, statuses=None) -> DataFrame:
     """Users whose spend in scope is strictly above the exact mean spend of spenders."""
     spend = user_spend(shop, statuses).select("user_id", F.col("spend").alias("value"))
-    stats = spend.agg(F.round(F.try_divide(F.sum("value"), F.count("value")), 2)
-                      .cast(MONEY_SUM).alias("global_avg"))
-    kept = spend.where(exact_above_mean(spend, "value"))
-    return (kept.select("user_id", "value", stats.scalar().alias("global_avg"))
+    stats = mean_stats(spend, "value", global_avg=mean_money("value", MONEY_SUM))
+    kept = spend.where(exact_above_mean(spend, "value", stats))
+    return (kept.select("user_id", "value", stats["global_avg"].alias("global_avg"))
             .orderBy(F.desc("value"), "user_id"))
 
 
