@@ -10,6 +10,7 @@ anew and packed again as long as that saves sequences.
 
 from __future__ import annotations
 
+import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,11 +18,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ledgerlens.llm.pretokens import ChunkEncoder
+from ledgerlens.llm.pretokens import SPLIT, ChunkEncoder
 from ledgerlens.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
@@ -32,15 +33,12 @@ PLACED = ("id long, piece int, start long, length long, ids_crc32 long, "
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: bytes) -> ChunkEncoder:
-    """A tokenizer with byte-level pieces; strings of special tokens in a text are ordinary text."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
-
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    return ChunkEncoder(encode)
+def _encoder(ranks: bytes) -> ChunkEncoder:
+    """A byte-level vocabulary; strings of special tokens in a text are ordinary text."""
+    lines = (line.split() for line in ranks.splitlines() if line.strip())
+    vocabulary = tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, special_tokens={},
+                                   mergeable_ranks={base64.b64decode(data): int(rank) for data, rank in lines})
+    return ChunkEncoder(lambda text: np.array(vocabulary.encode_ordinary(text), dtype="<u4").tobytes())
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -50,18 +48,19 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in zip(starts, [*starts[1:], n_tokens])]
 
 
-def pieces(text: Column, tokenizer_file: str, capacity: int = CAPACITY) -> Column:
+def pieces(text: Column, ranks_file: str, capacity: int = CAPACITY) -> Column:
     """Array of (piece, start, length, ids_crc32) of each text's tokens and the separator after them.
 
-    The driver reads the tokenizer file and ships it with the function.  NULL
+    ``ranks_file`` holds a base64 byte string and its rank on each line; the
+    driver reads it and ships it (under 1 MB) with the function.  NULL
     and empty texts are one piece that holds the separator.
     """
-    definition = Path(tokenizer_file).read_bytes()
+    ranks = Path(ranks_file).read_bytes()
     separator = np.array([SEPARATOR], dtype="<u4").tobytes()
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(definition)
+        encoder = _encoder(ranks)
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                                    ("ids_crc32", pa.int64())]))
         for texts in batches:
@@ -162,7 +161,7 @@ def pack(cut_documents: DataFrame, capacity: int = CAPACITY, turns: int = 4) ->
     return done.union(pool).drop("settled")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
+def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text",
                    capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole documents, cut only those longer than a sequence, and pack the pieces.
 
@@ -171,5 +170,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     Other columns of ``docs`` are ignored.
     """
     rows = docs.select(docs[f"`{id_column}`"].cast("long").alias("id"),
-                       pieces(docs[f"`{text_column}`"], tokenizer_file, capacity).alias("pieces"))
+                       pieces(docs[f"`{text_column}`"], ranks_file, capacity).alias("pieces"))
     return pack(rows.select("id", F.inline("pieces")), capacity)

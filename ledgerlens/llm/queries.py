@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's pieces in training sequences of 2048 tokens."""
-    return packing.pack_documents(_read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json")).withColumnRenamed(
+    return packing.pack_documents(_read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")).withColumnRenamed(
         "id", "doc_id")
 
 
