@@ -1,8 +1,8 @@
 """Exact money expressions.
 
-Money stays decimal end to end.  Means are computed as an exact quotient and
-rounded once, half away from zero, because ``avg`` on decimals rounds to six
-places first and would round twice.
+Money stays decimal end to end.  Means are computed from whole cents with a
+remainder and rounded once, half away from zero: a decimal quotient keeps only
+some places, and rounding it would round twice.
 """
 
 from __future__ import annotations
@@ -22,13 +22,16 @@ def mean_money(c: str | Column, out: T.DecimalType = MONEY) -> Column:
     NULL when the group has no non-NULL values.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.try_divide(F.sum(c), F.count(c)), 2).cast(out)
+    return rounded_quotient(F.sum(c), F.count(c)).cast(out)
 
 
-def round_money(c: str | Column, out: T.DecimalType) -> Column:
-    """Round half away from zero to 2 places and fit ``out``; NULL when it overflows."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 2).try_cast(out)
+def rounded_quotient(total: Column, count: Column) -> Column:
+    """``total / count`` to 2 places, exactly rounded half away from zero; NULL when the count is 0."""
+    whole = T.DecimalType(38, 0)
+    twice = F.nullif(2 * count, F.lit(0)).cast(T.DecimalType(20, 0))
+    raised = (F.abs(total) * 200).cast(whole) + count
+    cents = ((raised - raised % twice) / twice).cast(whole)
+    return F.sign(total).cast("int") * cents * F.lit("0.01").cast("decimal(2,2)")
 
 
 def line_amount(quantity: str | Column, unit_price: str | Column) -> Column:

@@ -31,6 +31,6 @@ def shop_audit(shop: Shop) -> dict[str, DataFrame]:
 
 def as_one_table(results: dict[str, DataFrame]) -> DataFrame:
     """All result sets in one DataFrame: ``result_set`` and each row as JSON (``row``)."""
-    parts = [df.select(F.lit(name).alias("result_set"), F.to_json(F.struct(*df.columns)).alias("row"))
+    parts = [df.select(F.lit(name).alias("result_set"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
              for name, df in results.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -439,29 +439,26 @@ ORDER BY u.id
 """
 
 
-def user_spend(shop: Shop, statuses=None, distinct_orders: bool = False) -> DataFrame:
+def user_spend(shop: Shop, statuses=None) -> DataFrame:
     """Per existing user: order count and summed header total in scope."""
-    count = F.count_distinct("id") if distinct_orders else F.count(F.lit(1))
     agg = scoped_orders(shop.orders, statuses).groupBy("user_id").agg(
-        count.alias("order_count"), F.sum("total").alias("spend"))
+        F.count(F.lit(1)).alias("order_count"), F.sum("total").alias("spend"))
     return present_in(agg, "user_id", shop.users)
 
 
 def big_spenders(shop: Shop, min_spend: float | str = "500.00") -> DataFrame:
     """Users whose non-cancelled header totals sum to strictly more than ``min_spend``."""
-    kept = user_spend(shop, distinct_orders=True).where(F.col("spend") > F.lit(str(min_spend)).cast("decimal(22,2)"))
+    kept = user_spend(shop).where(F.col("spend") > F.lit(str(min_spend)).cast("decimal(22,2)"))
     named = _user_names(shop, kept, {"name": "user_name", "email": "email"})
     return named.select("user_id", "user_name", "email", "order_count", "spend").orderBy(F.desc("spend"), "user_id")
 
 
 BIG_SPENDERS_SQL = """
-SELECT u.id AS user_id, u.name AS user_name, u.email, count(DISTINCT o.id) AS order_count,
-       sum(o.total) AS spend
-FROM shop_orders o JOIN shop_users u ON u.id = o.user_id
-WHERE o.status <> 'cancelled'
-GROUP BY u.id, u.name, u.email
-HAVING sum(o.total) > 500
-ORDER BY spend DESC, u.id
+WITH spent AS (
+  SELECT user_id, count(*) AS order_count, sum(total) AS spend
+  FROM shop_orders WHERE status IN ('pending', 'paid', 'shipped', 'delivered') GROUP BY user_id)
+SELECT user_id, name AS user_name, email, order_count, spend
+FROM spent JOIN shop_users ON id = user_id WHERE spend > 500 ORDER BY spend DESC, user_id
 """
 
 

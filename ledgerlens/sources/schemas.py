@@ -109,7 +109,6 @@ ORDER_ITEMS = TableSpec(
 
 # Parents before children: the load and rebuild order.
 STORED_SPECS = (CATEGORIES, USERS, PRODUCTS, ORDERS, ORDER_ITEMS)
-SPEC_BY_NAME = {s.name: s for s in STORED_SPECS}
 
 _INTAKE_HEAD = (("batch_id", T.LongType()), ("seq", T.IntegerType()))
 _INTAKE_TAIL = (("named", T.ArrayType(T.StringType(), True)), ("received_at", TS))

@@ -17,17 +17,17 @@ from ledgerlens.sources.tables import Shop
 
 NOW = dt.datetime(2026, 1, 21, 12, 0, 0)
 
-CATEGORY_ROWS = [(1, "Electrónica"), (2, "Ropa"), (3, "Hogar"), (4, "Deportes"), (5, "Libros")]
+CATEGORY_ROWS = [(1, "Boats"), (2, "Seeds"), (3, "Maps"), (4, "Kites"), (5, "Clay")]
 
 PRODUCT_ROWS = [
-    (1, "ELEC-001", 'Laptop Pro 15"', "1299.99", 50, 1), (2, "ELEC-002", "Mouse Inalámbrico", "29.99", 200, 1),
-    (3, "ELEC-003", "Teclado Mecánico", "89.99", 75, 1), (4, "ELEC-004", 'Monitor 27"', "399.99", 30, 1),
-    (5, "ELEC-005", "Webcam HD", "59.99", 100, 1), (6, "ROPA-001", "Camiseta Básica", "19.99", 500, 2),
-    (7, "ROPA-002", "Jeans Clásico", "49.99", 200, 2), (8, "ROPA-003", "Sudadera Tech", "39.99", 150, 2),
-    (9, "ROPA-004", "Zapatos Casual", "69.99", 100, 2), (10, "ROPA-005", "Gorra Deportiva", "14.99", 300, 2),
-    (11, "HOME-001", "Lámpara LED", "34.99", 80, 3), (12, "HOME-002", "Silla Ergonómica", "249.99", 25, 3),
-    (13, "HOME-003", "Organizador", "24.99", 120, 3), (14, "HOME-004", "Planta Artificial", "19.99", 200, 3),
-    (15, "HOME-005", "Cuadro Decorativo", "44.99", 60, 3), (16, "EDGE-001", "Producto Gratuito", "0.00", 0, 1),
+    (1, "P-01", "Red canoe", "1299.99", 50, 1), (2, "P-02", "Blue kayak", "29.99", 200, 1),
+    (3, "P-03", "Oak paddle", "89.99", 75, 1), (4, "P-04", "River raft", "399.99", 30, 1),
+    (5, "P-05", "Dry bag", "59.99", 100, 1), (6, "P-06", "Basil", "19.99", 500, 2),
+    (7, "P-07", "Thyme", "49.99", 200, 2), (8, "P-08", "Poppy", "39.99", 150, 2),
+    (9, "P-09", "Sunflower", "69.99", 100, 2), (10, "P-10", "Mint", "14.99", 300, 2),
+    (11, "P-11", "Harbour chart", "34.99", 80, 3), (12, "P-12", "World map", "249.99", 25, 3),
+    (13, "P-13", "Trail map", "24.99", 120, 3), (14, "P-14", "Star chart", "19.99", 200, 3),
+    (15, "P-15", "City plan", "44.99", 60, 3), (16, "P-16", "Paper boat", "0.00", 0, 1),
 ]
 
 SEED_ORDERS = [(1, 1, "1389.97", "delivered"), (2, 2, "69.98", "shipped"), (3, 3, "284.98", "paid"),

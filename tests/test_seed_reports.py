@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 import seed
+from ledgerlens.functions.money import rounded_quotient
+from ledgerlens.plans.audit import as_one_table, shop_audit
 from ledgerlens.plans import controls as C
 from ledgerlens.plans import reports as R
 
@@ -58,8 +62,7 @@ def test_big_spenders(shop):
 
 def test_product_catalog(shop):
     codes = [r.code for r in R.product_catalog(shop).collect()]
-    ids = [int(c.split("-")[1]) + {"ELEC": 0, "ROPA": 5, "HOME": 10, "EDGE": 15}[c.split("-")[0]] for c in codes]
-    assert ids == [1, 4, 2, 16, 3, 5, 15, 11, 13, 14]
+    assert [int(code[2:]) for code in codes] == [2, 5, 3, 16, 1, 4, 15, 11, 14, 13]
 
 
 def test_order_summary(shop):
@@ -206,9 +209,9 @@ def test_boundary_reports(edge):
 
 
 def test_products_sharing_a_name_stay_separate(spark, shop):
-    renamed = shop._replace(products=shop.products.replace("Camiseta Básica", 'Laptop Pro 15"', "name"))
+    renamed = shop._replace(products=shop.products.replace("Basil", "Red canoe", "name"))
     got = [(r.product_id, r.product_name, r.units) for r in R.top_products_by_units(renamed).collect()]
-    assert got[:2] == [(1, 'Laptop Pro 15"', 2), (6, 'Laptop Pro 15"', 2)]
+    assert got[:2] == [(1, "Red canoe", 2), (6, "Red canoe", 2)]
 
 
 def test_empty_tables(spark, shop):
@@ -256,3 +259,31 @@ def test_user_spend_reconciliation_on_boundary_orders(edge):
                    (5, 1, D("10.00"), D("0.00"), D("10.00"), 1)]
     everything = {r.user_id: r.order_count for r in C.user_spend_reconciliation(edge, statuses="all").collect()}
     assert everything == {1: 3, 2: 3, 3: 1, 4: 1, 5: 1}
+
+
+def test_means_round_once(spark):
+    """10000.00 over 2,000,001 values is just below half a cent; a quotient cut to some places rounds up."""
+    sums = spark.createDataFrame([(D("10000.00"), 2_000_001), (D("0.01"), 2), (D("-0.01"), 2), (D("1.00"), 3), (None, 0)],
+                                 "total decimal(22,2), n bigint")
+    got = [r[0] for r in sums.select(rounded_quotient(F.col("total"), F.col("n"))).collect()]
+    assert got == [D("0.00"), D("0.01"), D("-0.01"), D("0.33"), None]
+
+
+def test_emails_clash_by_simple_lower_case(spark):
+    users = spark.createDataFrame([(1, "ΑΣ@x.test"), (2, "ασ@x.test "), (3, "İ@x.test"), (4, "i@x.test")],
+                                  "id bigint, email string")
+    assert [r.users for r in C.user_email_clashes(users).collect()] == [2, 2]
+
+
+def test_shop_audit(shop):
+    results = shop_audit(shop)
+    assert list(results) == ["table_counts", "product_catalog", "order_summary", "category_stats", "sales_by_status",
+                             "top_products_by_units", "top_customers_by_spend", "orphan_counts", "edge_value_counts",
+                             "preview_users", "preview_products"]
+    joined = as_one_table(results).collect()
+    counts = {name: sum(r.result_set == name for r in joined) for name in results}
+    assert (counts["table_counts"], counts["product_catalog"], counts["order_summary"]) == (5, 10, 5)
+    assert (counts["orphan_counts"], counts["preview_users"]) == (4, 5)
+    without_lines = shop._replace(order_items=shop.order_items.limit(0))
+    rows_ = as_one_table({"orders": C.order_summary(without_lines)}).collect()
+    assert all(json.loads(r.row)["units"] is None for r in rows_)

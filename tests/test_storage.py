@@ -44,7 +44,7 @@ def test_reload_writes_only_clean_tables(spark):
     # Break one category name: categories are refused and so is everything below them.
     from pyspark.sql import functions as F
     bad = shop._replace(categories=shop.categories.withColumn(
-        "name", F.when(F.col("id") == 5, F.lit("Ropa")).otherwise(F.col("name"))))
+        "name", F.when(F.col("id") == 5, F.lit("Seeds")).otherwise(F.col("name"))))
     got = {r.table_name: (r.bad_rows, r.written)
            for r in S.reload_tables(spark, bad.by_name(), "shop_test_dirty", folder + "/w2").collect()}
     assert got == {"categories": (2, False), "users": (0, True), "products": (16, False),
