@@ -171,4 +171,5 @@ def pack_documents(docs: DataFrame, ranks_file: str, id_column: str = "doc_id",
     """
     rows = docs.select(docs[f"`{id_column}`"].cast("long").alias("id"),
                        pieces(docs[f"`{text_column}`"], ranks_file, capacity).alias("pieces"))
-    return pack(rows.select("id", F.inline("pieces")), capacity)
+    # No text is without pieces.  For the inner form Spark adds a filter on them and would tokenize twice.
+    return pack(rows.select("id", F.inline_outer("pieces")), capacity)
