@@ -149,9 +149,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
                             for t in texts], pa.list_(pa.string()))
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "quality", joined_ngrams("text").alias("grams")).collect())
-    found = sorted(((row.doc_id, row.quality, row.grams) for row in rows), key=lambda row: row[:2])
-    grams = [{tuple(g[1:].split("\t")) if g.startswith("\t") else g for g in row[2]} for row in found]
+            .select("doc_id", "quality", joined_ngrams("text").alias("grams")).repartition(8))
+    known: dict[str, str | tuple[str, ...]] = {}  # equal n-grams are kept once
+
+    def gram_of(joined: str) -> str | tuple[str, ...]:
+        if joined not in known:
+            known[joined] = tuple(joined[1:].split("\t")) if joined.startswith("\t") else joined
+        return known[joined]
+
+    found = sorted(((row.doc_id, row.quality, set(map(gram_of, row.grams))) for row in rows.toLocalIterator()),
+                   key=lambda row: row[:2])
+    grams = [row[2] for row in found]
     return fit_model(grams, np.array([row[1] == 1 for row in found], dtype=bool))
 
 
