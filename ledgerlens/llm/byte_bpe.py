@@ -41,7 +41,6 @@ class ByteBpe:
         self._ranks = ranks
         self._bytes = {token: data for data, token in ranks.items()}
         self._length = {token: len(data) for data, token in ranks.items()}
-        self._longest = max(map(len, ranks), default=0)
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._shorter: dict[int, int | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
@@ -99,11 +98,12 @@ class ByteBpe:
         """Token ids of one match of the split pattern."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        text, size, longest, length = piece.decode("latin-1"), len(piece), self._longest, self._length
-        matches, pairs = self._automaton.iter_long, self._pairs
+        text, size, length, pairs = piece.decode("latin-1"), len(piece), self._length, self._pairs
+        matches = self._automaton.iter_long(text)  # each begins where the one before it ends
         tokens = [START]
         dead: set[int] = set()
-        at, token = 0, next(matches(text[:longest]))[1]
+        at, token = 0, next(matches)[1]
+        longest: int | None = token
         while True:
             last = tokens[-1]
             while token is not None:
@@ -120,13 +120,15 @@ class ByteBpe:
                 dead.add(at)
                 tokens.pop()
                 at -= length[last]
-                token = self._next_shorter(last)
+                token, longest = self._next_shorter(last), None
             else:
                 tokens.append(token)
                 at += length[token]
                 if at == size:
                     return tokens[1:]
-                token = next(matches(text[at:at + longest]))[1]
+                if token != longest:
+                    matches = self._automaton.iter_long(text, at)
+                token = longest = next(matches)[1]
 
     def _encode_pieces(self, text: str) -> bytes:
         ids: list[int] = []
