@@ -180,3 +180,22 @@ def decode(ids: Column, ranks_file: str) -> Column:
             yield pa.array((vocabulary.decode(i.as_py() or b"") for i in packed), pa.binary(), size=len(packed))
 
     return token_bytes(ids)
+
+
+def round_trip(text: Column, ranks_file: str) -> Column:
+    """``encode`` and ``decode`` of its result as a struct (ids, decoded).
+
+    Both happen in the same Python worker, so only one worker for each running
+    task holds a vocabulary and its remembered chunks.
+    """
+    ranks = Path(ranks_file).read_bytes()
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _load(ranks)
+        for texts in batches:
+            ids = pa.array((vocabulary.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+            decoded = pa.array((vocabulary.decode(i.as_py()) for i in ids), pa.binary(), size=len(texts))
+            yield pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return both_ways(text)

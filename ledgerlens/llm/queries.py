@@ -31,10 +31,9 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = _read(spark, root, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    tokens = byte_bpe.round_trip(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    both = _read(spark, root, "documents").select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -51,6 +51,10 @@ def test_byte_bpe_equals_the_merges(spark, odd_rows):
     for row in ids.select("text", byte_bpe.decode(F.col("packed"), RANKS).alias("back")).collect():
         assert row.back == (row.text or "").encode()
     assert ids.limit(0).collect() == []
+    both = odd_rows.select("text", byte_bpe.round_trip(F.col("text"), RANKS).alias("both")).select("text", "both.*")
+    assert sorted((row.ids, row.decoded) for row in both.collect()) == sorted(
+        (row.packed, (row.text or "").encode()) for row in ids.collect())
+    assert both.limit(0).collect() == []
 
 
 def test_pieces_have_the_ids_of_the_tokenizer():
