@@ -91,18 +91,17 @@ def grain_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   salt_by: Sequence[str] | None = None, max_buckets: int = 64,
-                   counts_from: DataFrame | None = None) -> DataFrame:
+                   salt_by: Sequence[str] | None = None, counts_from: DataFrame | None = None) -> DataFrame:
     """Join a large ``fact`` to ``dim`` on a ``key`` that may be hot, splitting hot keys.
 
     A key is hot when it holds more than 1/P of the fact rows (P = shuffle
     partitions), i.e. more than one reducer's fair share; there are at most
     P such keys, so the hot-key list has a proven bound and is broadcast.
-    Fact rows of hot keys get a salt in ``[0, buckets)`` from a hash of
-    ``salt_by`` (deterministic, so a retried task sends every row where it
-    went before) and the dimension rows of hot keys are replicated once per
-    salt with ``explode(sequence(...))``; all other rows use salt 0.  The
-    result equals ``fact.join(dim, key, how)`` for ``inner`` and ``left``.
+    A hot key gets as many buckets as it holds fair shares.  Its fact rows are
+    dealt to them by a hash of ``salt_by`` (deterministic, so a retried task
+    sends every row where it went before), and its dimension rows are
+    repeated once per bucket; all other rows use bucket 0.  The result equals
+    ``fact.join(dim, key, how)`` for ``inner`` and ``left``.
 
     ``counts_from`` finds the hot keys in a cheaper plan with the same
     ``key`` values as ``fact`` (e.g. the input of a chain of row-preserving
@@ -110,17 +109,13 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     links to count keys.
     """
     parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, min(parts, max_buckets))
     source = fact if counts_from is None else counts_from
     counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_sk_n"))
-    total = counts.agg(F.sum("_sk_n")).scalar()
-    hot = counts.where(F.col("_sk_n") * parts > total).select(key)
-    marked = hot.withColumn("_sk_hot", F.lit(True))
-    salt = F.pmod(F.xxhash64(*(salt_by or fact.columns)), F.lit(buckets))
-    salted = (fact.join(F.broadcast(marked), key, "left")
-              .withColumn("_sk_salt", F.when(F.col("_sk_hot"), salt).otherwise(F.lit(0)))
-              .drop("_sk_hot"))
-    dim_hot = (dim.join(F.broadcast(hot), key, "left_semi")
-               .withColumn("_sk_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))))
-    dim_cold = dim.join(F.broadcast(hot), key, "left_anti").withColumn("_sk_salt", F.lit(0))
-    return salted.join(dim_hot.unionByName(dim_cold), [key, "_sk_salt"], how).drop("_sk_salt")
+    shares = F.col("_sk_n") * parts / counts.agg(F.sum("_sk_n")).scalar()
+    hot = F.broadcast(counts.select(key, F.ceil(shares).cast("int").alias("_sk_buckets")).where("_sk_buckets > 1"))
+    buckets = F.coalesce("_sk_buckets", F.lit(1))
+    salt = F.pmod(F.xxhash64(*(salt_by or fact.columns)), buckets).cast("int")
+    salted = fact.join(hot, key, "left").withColumn("_sk_salt", salt).drop("_sk_buckets")
+    repeated = (dim.join(hot, key, "left")
+                .withColumn("_sk_salt", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_sk_buckets"))
+    return salted.join(repeated, [key, "_sk_salt"], how).drop("_sk_salt")

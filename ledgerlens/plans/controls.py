@@ -185,8 +185,9 @@ def recompute_top_category(shop: Shop, statuses=SETTLED_STATUSES, report: DataFr
                .select(F.col("id").alias("product_id"), "category_id"))
     orders = R.scoped_orders(shop.orders, statuses).select(F.col("id").alias("order_id"))
     lines = shop.order_items.join(orders, "order_id", "left_semi")
-    recomputed = (skew_safe_join(lines, members, "product_id", salt_by=["id"])
-                  .groupBy("category_id").agg(F.sum("subtotal").cast(MONEY_SUM).alias("recomputed")))
+    per_product = lines.groupBy("product_id").agg(F.sum("subtotal").alias("revenue"))
+    recomputed = (per_product.join(members, "product_id")
+                  .groupBy("category_id").agg(F.sum("revenue").cast(MONEY_SUM).alias("recomputed")))
     out = top.join(recomputed, "category_id", "left")
     return out.select("category_id", "reported", "recomputed", _agree(F.col("reported"), F.col("recomputed")))
 

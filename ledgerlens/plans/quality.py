@@ -7,24 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlens.operators.rules import explode_violations, with_violations
+from ledgerlens.operators.rules import broken_rules
 from ledgerlens.sources.schemas import DECLARED, STORED_SPECS, TableSpec
 from ledgerlens.sources.tables import Shop, table_path
 
 
-def stored_violations(shop: Shop) -> dict[str, DataFrame]:
-    """Each stored table with a ``violations`` array, rules checked against the snapshot."""
-    tables = shop.by_name()
-    parents = {name: df.select("id") for name, df in tables.items()}
-    return {s.name: with_violations(tables[s.name], s, parents) for s in STORED_SPECS}
-
-
 def stored_table_violations(shop: Shop) -> DataFrame:
     """Every (table, rule, column, row id) broken by the stored tables."""
-    checked = stored_violations(shop)
-    parts = [explode_violations(checked[s.name], s.name) for s in STORED_SPECS]
-    out = reduce(DataFrame.unionByName, parts).distinct()
-    return out.orderBy("table_name", "rule", "column_name", "row_id")
+    tables = shop.by_name()
+    parents = {name: df.select("id") for name, df in tables.items()}
+    parts = [broken_rules(tables[s.name], s, parents) for s in STORED_SPECS]
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "rule", "column_name", "row_id")
 
 
 def _violations_sql(spec: TableSpec, files: dict[str, str]) -> list[str]:

@@ -344,8 +344,8 @@ def monthly_revenue_by_category(shop: Shop, statuses=SETTLED_STATUSES) -> DataFr
     per = lines.groupBy("product_id", "month", "order_id").agg(
         F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"))
     owners = shop.products.select(F.col("id").alias("product_id"), "category_id")
-    per = present_in(skew_safe_join(per, owners, "product_id", salt_by=["order_id", "month"]),
-                     "category_id", shop.categories)
+    per = present_in(skew_safe_join(per, owners, "product_id", salt_by=["order_id", "month"],
+                                    counts_from=shop.order_items), "category_id", shop.categories)
     agg = per.groupBy("category_id", "month").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").alias("units"),
         F.count_distinct("order_id").alias("orders"))

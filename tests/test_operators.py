@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.operators.claims import first_come_batches
 from ledgerlens.operators.ids import consecutive_ids
+from ledgerlens.operators.patterns import skew_safe_join
 from ledgerlens.operators.prefix import max_before
 
 
@@ -64,3 +65,14 @@ def test_max_before_matches_a_global_window(spark):
     w = Window.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     expected = {r.i: r.prior for r in df.withColumn("prior", F.max("created_at").over(w)).collect()}
     assert got == expected
+
+
+def test_skew_safe_join_equals_a_plain_join(spark):
+    facts = [(i, None if i % 50 == 0 else 7 if i % 3 else i % 40) for i in range(2000)]  # key 7 holds two thirds
+    fact = spark.createDataFrame(facts, "i long, k long")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in [*range(30), 7, None]], "k long, d string")
+    for how in ("inner", "left"):
+        got, plain = (sorted(map(str, df.select("i", "k", "d").collect()))
+                      for df in (skew_safe_join(fact, dim, "k", how), fact.join(dim, "k", how)))
+        assert got == plain
+    assert skew_safe_join(fact.limit(0), dim, "k").count() == 0
