@@ -67,9 +67,15 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.scan(docs).withColumnRenamed("id", "doc_id")
 
 
+def rule_limits(spark: SparkSession, root: str) -> quality_rules.Limits:
+    """Compression limits fitted to good documents that are not held out."""
+    return quality_rules.learn_limits(_read(spark, root, "documents"), _read(spark, root, "labels").where(~is_held_out()))
+
+
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    verdicts = _read(spark, root, "documents").select("doc_id", quality_rules.verdict(F.col("text")).alias("verdict"))
+    verdict = quality_rules.verdict(F.col("text"), rule_limits(spark, root))
+    verdicts = _read(spark, root, "documents").select("doc_id", verdict.alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
 
 

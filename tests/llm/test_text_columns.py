@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import byte_bpe, chunk_fingerprints, packing, quality_classifier, quality_rules
+from ledgerlens.llm import byte_bpe, chunk_fingerprints, packing, quality_classifier, quality_rules, queries
 from ledgerlens.llm.html_blocks import blocks
 from ledgerlens.llm.labelled_pages import MARK, labelled_pages
 from ledgerlens.llm.main_text import main_text, main_text_of, trained_field
@@ -94,6 +94,22 @@ def test_quality_rules_count_and_judge(spark, odd_rows):
     assert [row.n_words for row in rows] == [0, 0, 0, 2, 2, 100_000] and not any(row.kept for row in rows)
 
 
+def test_compression_limits_part_good_from_bad(spark, sf01):
+    limits = queries.rule_limits(spark, sf01)
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    unseen = docs.join(labels.where(queries.is_held_out() | (F.col("quality") == 0)), "doc_id")
+    rows = unseen.select("quality", quality_rules.verdict(F.col("text"), limits).alias("v")).where("not v.base_failed").collect()
+    good, bad = ([row.v.kept for row in rows if row.quality == quality] for quality in (1, 0))
+    assert len(good) > 40 and sum(good) >= 0.97 * len(good)
+    assert len(bad) > 15 and sum(bad) < 0.5 * len(bad)
+    pick = random.Random(5)
+    compressor = quality_rules.zstandard.ZstdCompressor(level=3)
+    for size in (700, 1_000, 5_000, 20_000, 200_000):  # made-up encoded text, in words of twelve characters
+        noise = " ".join(base64.b64encode(pick.randbytes(9)).decode() for _ in range(size // 13 + 1)).encode()
+        for used in (limits, quality_rules.GENERAL):
+            assert quality_rules.judge(noise, compressor, used)[5:7] == (False, False), size
+
+
 def test_classifier_tells_shouting_from_prose(spark, odd_rows):
     pick = random.Random(4)
 
