@@ -163,6 +163,17 @@ def test_archived_pages_come_back(spark):
     assert {doc: row.refers_to for doc, row in found.items() if row.record_type == "revisit"} == {2: 0, 4: 3}
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    pick = random.Random(8)
+    one, two, three = (" ".join("".join(pick.choices("etaoinshr", k=6)) for _ in range(200)) for _ in range(3))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (4, two), (None, one)]
+    path = f"{fresh_workspace(spark, 'rows')}/docs"
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    left = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(path), "")
+    assert left.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, one)], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
