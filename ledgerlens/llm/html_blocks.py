@@ -12,11 +12,20 @@ NAMES = re.compile(r"""(?:^|\s)(?:id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 TOKEN = re.compile(r"[a-z]+")
 
 #: Elements whose content is not shown as text, up to their end tag.
-UNSEEN = frozenset("script style title template noscript textarea svg math iframe object".split())
+UNSEEN = frozenset("script style title template noscript textarea iframe".split())
+#: Elements, not shown as text either, that may hold others of their kind.  Without an end tag they reach to the next block.
+NESTING = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+>", re.I)
+           for tag in ("svg", "object", "annotation", "annotation-xml", "mphantom")}
+BLOCK_TAG = re.compile(r"""</?(?:address|article|aside|blockquote|body|center|dd|details|dialog|div|dl|dt|fieldset
+                       |figcaption|figure|footer|form|h[1-6]|header|hr|li|main|menu|nav|ol|p|pre|section|table|tbody
+                       |td|tfoot|th|thead|tr|ul)(?=[\s/>])""", re.I | re.X)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not interrupt the text around them.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter
-                   nobr output q ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+                   nobr output q ruby s samp small span strike strong sub sup time tt u var wbr
+                   math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo
+                   mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd
+                   mtext mtr munder munderover""".split())
 #: A start tag of the key closes the innermost open element of the value, unless a list or table begins in between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -41,6 +50,19 @@ def _names(attributes: str) -> tuple[str, ...]:
     return tuple(word for value in found for word in TOKEN.findall(value.lower()))
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where the closed elements of a tag end, by where they start."""
+    ends: dict[int, int] = {}
+    starts: list[int] = []
+    for markup in NESTING[tag].finditer(page):
+        if not markup[1]:
+            if not markup[0].endswith("/>"):
+                starts.append(markup.start())
+        elif starts:
+            ends[starts.pop()] = markup.end()
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """Blocks of visible text in page order.
 
@@ -52,6 +74,7 @@ def blocks(page: str) -> list[Block]:
     open_elements: list[Element] = []
     texts: list[str] = []
     linked = 0
+    ends: dict[str, dict[int, int]] = {}  # of tags met so far
 
     def take(text: str) -> None:
         nonlocal linked
@@ -83,6 +106,14 @@ def blocks(page: str) -> list[Block]:
             if any(element.tag == tag for element in open_elements):
                 while open_elements.pop().tag != tag:
                     pass
+        elif tag in NESTING and not attributes.endswith("/"):
+            if tag not in ends:
+                ends[tag] = _ends(page, tag)
+            if markup.start() in ends[tag]:
+                at = ends[tag][markup.start()]
+            else:
+                block = BLOCK_TAG.search(page, at)
+                at = block.start() if block else len(page)
         elif tag in UNSEEN and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}\s*+>", re.I).search(page, at)
             at = end.end() if end else len(page)

@@ -126,6 +126,19 @@ def test_classifier_tells_shouting_from_prose(spark, odd_rows):
     assert quality_classifier.train(docs, docs.limit(0)).score("any") == 0.5
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>So <math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow>"
+     "<annotation encoding='tex'>a=b^2</annotation></semantics></math> holds.<p>Next", ["So a=b2 holds.", "Next"]),
+    ("<p>One <math><mi>x</mi><p>Two", ["One x", "Two"]),
+    ("<div>One<svg><path d='M0'><text>icon</div><p>Two<p>Three", ["One", "Two", "Three"]),
+    ("<p>One<object data='a'>none<p>Two<object>none</object><p>Three", ["One", "Two", "Three"]),
+    ("<p>One<svg><svg><text>a</text></svg><text>b</text></svg><p>Two", ["One", "Two"]),
+    ("<p>One<svg>a", ["One"]),
+])
+def test_formulas_and_unclosed_drawings_keep_the_text(page, texts):
+    assert [block.text for block in blocks(page)] == texts
+
+
 def test_main_text_on_pages_it_was_not_trained_on(spark):
     right = total = 0
     for page in labelled_pages(100, seed=5):
