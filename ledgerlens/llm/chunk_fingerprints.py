@@ -99,3 +99,25 @@ def containment(one: Column, other: Column) -> Column:
                            pa.float64())
 
     return shares(one, other)
+
+
+def compare(text: Column, *others: Column) -> Column:
+    """``fingerprint`` of a text and, for each other text of the row, its fingerprint and ``containment``.
+
+    The result is a struct (fingerprint, others), ``others`` being an array of
+    structs (fingerprint, containment) in the order given.  One Python worker
+    for each task does it all, where the single functions would take one each.
+    """
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint:string,containment:double>>")
+    def compared(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts in batches:
+            own, *rest = ([fingerprint_of(t.as_py() or b"") for t in column] for column in texts)
+            prints = [print_ for row in zip(*rest) for print_ in row]
+            shares = [containment_of(one, other) for one, row in zip(own, zip(*rest)) for other in row]
+            pairs = pa.StructArray.from_arrays([pa.array(prints, pa.string()), pa.array(shares, pa.float64())],
+                                               names=["fingerprint", "containment"])
+            ends = pa.array(range(0, len(pairs) + 1, len(rest)), pa.int32())
+            yield pa.StructArray.from_arrays([pa.array(own, pa.string()), pa.ListArray.from_arrays(ends, pairs)],
+                                             names=["fingerprint", "others"])
+
+    return compared(*(column.cast("binary") for column in (text, *others)))

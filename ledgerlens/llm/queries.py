@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (byte_bpe, license_scan, main_text, packing, quality_classifier, quality_rules,
-                            repeated_passages, simhash, web_archives)
+from ledgerlens.llm import (byte_bpe, license_scan, main_text, packing, piece_bpe, quality_classifier,
+                            quality_rules, repeated_passages, simhash, source_divergence, web_archives)
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources.tables import table_path
 
@@ -37,6 +37,20 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Count and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
+    pieces = piece_bpe.round_trip(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    both = _read(spark, root, "documents").select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.divergence(_read(spark, root, "documents"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     pages = _read(spark, root, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
