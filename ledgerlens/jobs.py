@@ -15,11 +15,15 @@ from ledgerlens.operators import deletes as D
 from ledgerlens.plans import audit as A
 from ledgerlens.plans import controls as C
 from ledgerlens.plans import intake as I
+from ledgerlens.plans import nightly as N
 from ledgerlens.plans import quality as Q
+from ledgerlens.plans import repair as P
 from ledgerlens.plans import reports as R
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources import storage as S
-from ledgerlens.sources.tables import load_shop, read_table
+from ledgerlens.sources import versions as V
+from ledgerlens.sources.schemas import STORED_SPECS
+from ledgerlens.sources.tables import load_shop, read_table, table_path
 from ledgerlens.streaming import late_orders as LT
 from ledgerlens.streaming import order_intake as ST
 
@@ -241,6 +245,11 @@ def check_table_schemas(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_table_schemas(spark, root)
 
 
+def repair_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored tables without the rows that break a rule, and list the removed rows."""
+    return P.repair(load_shop(spark, root), fresh_workspace(spark, "repair")).orderBy("table_name", "row_id")
+
+
 # ---------------------------------------------------------------------------
 # Intake loads (each run writes into a fresh folder under the shared checkpoint root)
 
@@ -308,6 +317,14 @@ def apply_delete_requests(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{workspace}/outcomes").orderBy("request_id")
 
 
+def nightly_shop_update(spark: SparkSession, root: str) -> DataFrame:
+    """Load all intake into the live tables, carry out the delete requests, and list every row they hold then."""
+    folder = fresh_workspace(spark, "live-shop")
+    V.start(spark, folder, {spec.name: table_path(root, spec.file) for spec in STORED_SPECS})
+    N.nightly_update(spark, folder, I.read_intake(spark, root), read_table(spark, root, "delete_requests"))
+    return V.all_rows(V.read(spark, V.latest(spark, folder)))
+
+
 def blocked_deletes(spark: SparkSession, root: str) -> DataFrame:
     return D.blocking_rows(load_shop(spark, root), read_table(spark, root, "delete_requests"))
 
