@@ -36,3 +36,11 @@ def month_start(c: str | Column) -> Column:
 def day_of(c: str | Column) -> Column:
     """Calendar date of a timestamp_ntz."""
     return F.to_date(c)
+
+
+def micros_between(earlier: str | Column, later: str | Column) -> Column:
+    """Microseconds from one timestamp_ntz to another as a long; no time zone and no rounding is involved."""
+    earlier, later = (F.col(c) if isinstance(c, str) else c for c in (earlier, later))
+    days, hours, minutes, seconds = (F.extract(F.lit(part), later - earlier) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = ((days.cast("long") * 24 + hours) * 60 + minutes) * 60_000_000
+    return whole + (seconds * 1_000_000).cast("long")

@@ -516,11 +516,15 @@ REPORT_GRAIN_CHECKS_SQL = "SELECT *, row_count = key_count AS ok FROM (\n" + "\n
     ]) + "\n) g"
 
 
+def normalized_email() -> Column:
+    """The email without surrounding white space, in simple lower case."""
+    # lower() depends on the place of a sigma in its word and adds a dot to a dotted I.
+    return F.lower(F.translate(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""), "İΣ", "iσ")).alias("normalized")
+
+
 def user_email_clashes(users: DataFrame) -> DataFrame:
     """Emails that differ as stored but agree ignoring case and surrounding white space."""
-    # lower() depends on the place of a sigma in its word and adds a dot to a dotted I.
-    normalized = F.lower(F.translate(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""), "İΣ", "iσ"))
-    agg = users.where(F.col("email").isNotNull()).groupBy(normalized.alias("normalized")).agg(
+    agg = users.where(F.col("email").isNotNull()).groupBy(normalized_email()).agg(
         F.count(F.lit(1)).alias("users"), F.min("id").alias("min_user_id"), F.max("id").alias("max_user_id"))
     return agg.where(F.col("users") >= 2).orderBy("normalized")
 

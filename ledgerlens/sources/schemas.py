@@ -129,6 +129,9 @@ LINE_INTAKE = _struct(*_INTAKE_HEAD, ("order_id", T.LongType()), ("product_id",
 DELETE_REQUESTS = _struct(("request_id", T.LongType()), ("target", T.StringType()),
                           ("target_id", T.LongType()), ("requested_at", TS))
 
+STATUS_CHANGES = _struct(("change_id", T.LongType()), ("order_id", T.LongType()), ("status", T.StringType()),
+                         ("changed_at", TS))
+
 # Every input file and its declared schema.
 DECLARED = {
     **{s.file: s.schema for s in STORED_SPECS},
@@ -137,4 +140,5 @@ DECLARED = {
     "order_intake": ORDER_INTAKE,
     "line_intake": LINE_INTAKE,
     "delete_requests": DELETE_REQUESTS,
+    "order_status_changes": STATUS_CHANGES,
 }

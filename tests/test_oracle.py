@@ -12,11 +12,11 @@ import pytest
 from duck import connect, duck_rows, spark_rows
 from ledgerlens import jobs
 from ledgerlens.operators import deletes
-from ledgerlens.plans import controls, intake, quality, repair, reports
+from ledgerlens.plans import arrivals, baskets, controls, customers, history, intake, quality, repair, reports
 from ledgerlens.sources import storage
 from ledgerlens.streaming import late_orders, order_intake
 
-MODULES = (reports, controls, quality, repair, deletes, storage, intake, order_intake, late_orders)
+MODULES = (reports, controls, history, baskets, customers, arrivals, quality, repair, deletes, storage, intake, order_intake, late_orders)
 
 
 def statement(name: str) -> str | None:
