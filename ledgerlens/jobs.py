@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import deletes as D
+from ledgerlens.plans import arrivals as AR
 from ledgerlens.plans import audit as A
+from ledgerlens.plans import baskets as B
 from ledgerlens.plans import controls as C
+from ledgerlens.plans import customers as CU
+from ledgerlens.plans import history as H
 from ledgerlens.plans import intake as I
 from ledgerlens.plans import nightly as N
 from ledgerlens.plans import quality as Q
@@ -361,9 +365,16 @@ def stream_order_intake(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_status_totals(spark: SparkSession, root: str) -> DataFrame:
     shop = load_shop(spark, root)
-    workspace = fresh_workspace(spark, "intake-stream")
-    ST.run_order_intake(spark, _order_intake_stream(spark, root), shop.users, shop.orders, workspace)
-    return ST.run_status_totals(spark, workspace).orderBy("status")
+    job = ST.run_order_intake(spark, _order_intake_stream(spark, root), shop.users, shop.orders,
+                              fresh_workspace(spark, "intake-stream"))
+    return job.status_totals().orderBy("status")
+
+
+def daily_order_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals per status after each day's run of the order intake stream."""
+    shop = load_shop(spark, root)
+    return ST.run_daily(spark, I.read_intake(spark, root)["orders"], shop.users, shop.orders,
+                        fresh_workspace(spark, "daily-stream")).orderBy("run_day", "status")
 
 
 def late_order_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -385,3 +396,44 @@ def duplicate_line_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def user_spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return C.user_spend_reconciliation(load_shop(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Status history, baskets and customers
+
+
+def _with_changes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "order_status_changes"), load_shop(spark, root).orders
+
+
+def order_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return H.order_backlog_by_day(*_with_changes(spark, root))
+
+
+def order_lead_times_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return H.order_lead_times_by_month(*_with_changes(spark, root))
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return H.order_status_funnel(*_with_changes(spark, root))
+
+
+def reconcile_order_status(spark: SparkSession, root: str) -> DataFrame:
+    return H.reconcile_order_status(*_with_changes(spark, root))
+
+
+def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return B.frequent_product_pairs(load_shop(spark, root)).orderBy("product_a", "product_b")
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return CU.customer_rfm_scores(load_shop(spark, root))
+
+
+def merge_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
+    """Write users and orders with duplicate accounts merged, and list the accounts removed."""
+    return CU.merge_duplicate_users(load_shop(spark, root), fresh_workspace(spark, "merged-users"))
+
+
+def intake_batch_latency(spark: SparkSession, root: str) -> DataFrame:
+    return AR.intake_batch_latency(I.read_intake(spark, root))
