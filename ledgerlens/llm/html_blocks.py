@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
+#: What may stand in a tag after its name.  Quotes hold a value together only right after an equals sign.
+ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+"""
 #: Comments, declarations and tags.  An unfinished comment reaches to the end.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TOKEN = re.compile(r"[a-z]+")
 
 #: Elements whose content is not shown as text, up to their end tag.
 UNSEEN = frozenset("script style title template noscript textarea iframe".split())
-#: Elements, not shown as text either, that may hold others of their kind.  Without an end tag they reach to the next block.
-NESTING = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+>", re.I)
+#: Of these, the ones that hold markup.  Without an end tag they reach to the next block.
+HOLDING = frozenset("template noscript".split())
+#: Elements, not shown as text either, that may hold others of their kind.  Without an end tag they too reach to the next block.
+NESTING = {tag: re.compile(rf"<(/?){tag}(?=[\s/>]){ATTRIBUTES}>", re.I)
            for tag in ("svg", "object", "annotation", "annotation-xml", "mphantom")}
 BLOCK_TAG = re.compile(r"""</?(?:address|article|aside|blockquote|body|center|dd|details|dialog|div|dl|dt|fieldset
                        |figcaption|figure|footer|form|h[1-6]|header|hr|li|main|menu|nav|ol|p|pre|section|table|tbody
@@ -74,6 +79,7 @@ def blocks(page: str) -> list[Block]:
     open_elements: list[Element] = []
     texts: list[str] = []
     linked = 0
+    too_deep: Counter[str] = Counter()  # elements that are open but not kept
     ends: dict[str, dict[int, int]] = {}  # of tags met so far
 
     def take(text: str) -> None:
@@ -91,6 +97,10 @@ def blocks(page: str) -> list[Block]:
         texts.clear()
         linked = 0
 
+    def next_block(at: int) -> int:
+        block = BLOCK_TAG.search(page, at)
+        return block.start() if block else len(page)
+
     at = 0
     while markup := MARKUP.search(page, at):
         take(page[at:markup.start()])
@@ -103,7 +113,10 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             texts.append(" ")
         if closing:
-            if any(element.tag == tag for element in open_elements):
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            elif any(element.tag == tag for element in open_elements):
+                too_deep.clear()
                 while open_elements.pop().tag != tag:
                     pass
         elif tag in NESTING and not attributes.endswith("/"):
@@ -112,11 +125,10 @@ def blocks(page: str) -> list[Block]:
             if markup.start() in ends[tag]:
                 at = ends[tag][markup.start()]
             else:
-                block = BLOCK_TAG.search(page, at)
-                at = block.start() if block else len(page)
+                at = next_block(at)
         elif tag in UNSEEN and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}\s*+>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = end.end() if end else next_block(at) if tag in HOLDING else len(page)
         elif tag not in VOID:
             closes = CLOSES.get(tag, set()) if tag in INLINE or tag in CLOSES else {"p"}
             for i in range(len(open_elements) - 1, -1, -1):
@@ -127,6 +139,8 @@ def blocks(page: str) -> list[Block]:
                     break
             if len(open_elements) < DEEPEST:
                 open_elements.append(Element(tag, _names(attributes)))
+            else:
+                too_deep[tag] += 1
     take(page[at:])
     end_block()
     return found

@@ -134,11 +134,35 @@ def test_classifier_tells_shouting_from_prose(spark, odd_rows):
     ("<p>One<object data='a'>none<p>Two<object>none</object><p>Three", ["One", "Two", "Three"]),
     ("<p>One<svg><svg><text>a</text></svg><text>b</text></svg><p>Two", ["One", "Two"]),
     ("<p>One<svg>a", ["One"]),
+    ("<p title=it's fine>Hello<p title='a > b' class=\"c > d\">there<a href=x'y\">!</a>", ["Hello", "there!"]),
+    ("<p>One<noscript>off<p>Two<noscript>no</noscript><p>Three", ["One", "Three"]),
+    ("<p>One<template><b>off</b><div>Two", ["One", "Two"]),
+    ("<p>One<script>var a = '<p>b'", ["One"]),
 ])
 def test_formulas_and_unclosed_drawings_keep_the_text(page, texts):
     assert [block.text for block in blocks(page)] == texts
 
 
+def test_elements_below_the_deepest_level_close_themselves():
+    deep = "<footer>" + "<div>" * 600 + "a" + "</div>" * 600 + "<p>b</p></footer><p>c"
+    assert [(block.text, any(e.tag == "footer" for e in block.around)) for block in blocks(deep)] == [
+        ("a", True), ("b", True), ("c", False)]
+
+
+def test_limits_move_with_the_number_of_good_texts():
+    pick = random.Random(12)
+    good = [[2.0 ** pick.uniform(9, 13), pick.gauss(0.45, 0.01), *(pick.gauss(0.5, 0.01) for _ in range(3))] for _ in range(300)]
+    widths = []
+    for count in (0, 1, 20, 60, 99, 100, 300):
+        limits = quality_rules.fit_limits(good[:count])
+        widths.append(limits.chunk.highest - limits.chunk.lowest)
+        assert all(limits.allow(2_000, ratio) for ratio in (0.44, 0.45, 0.46))
+        assert not limits.allow(2_000, 0.80)
+    assert widths[0] > widths[1] > widths[2] > widths[-1]
+    book = [[2.0 ** 20, 0.45, *[0.7] * 500]]  # one long text of another kind
+    assert quality_rules.fit_limits(good + book).chunk.highest < 0.6
+
+
 def test_main_text_on_pages_it_was_not_trained_on(spark):
     right = total = 0
     for page in labelled_pages(100, seed=5):
