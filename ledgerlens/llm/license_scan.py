@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import ensure_checkpoint_dir
 
-#: Words of a block, and words between the starts of two blocks.  Templates are at most half a block long.
-BLOCK, STRIDE = 64, 32
+#: Words between the starts of two blocks at least.  A block is twice as long, so that each template lies whole in one.
+STRIDE = 32
 #: Share of a notice's distinct words that a block must contain.  Shorter notices must be complete.
 CONTAINED, SHORT = 0.8, 10
 
@@ -104,10 +104,11 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     table, ordered = _template_table(docs, templates)
     prefixes = [row[0] for row in table.select("word").distinct().collect()]
     hold = _literal(prefixes)
+    stride = max(STRIDE, *(len(template.words.split()) for template in templates))
 
     def cut(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRIDE))
-        parts = F.transform(starts, lambda at: F.struct(at.alias("start"), F.slice(words, at + 1, BLOCK).alias("block")))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride))
+        parts = F.transform(starts, lambda at: F.struct(at.alias("start"), F.slice(words, at + 1, 2 * stride).alias("block")))
         return F.filter(parts, lambda part: F.arrays_overlap(part["block"], hold))
 
     # As the argument of a lambda the words are split once for each text, not once for each block.
@@ -121,7 +122,7 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
            .where(F.least(F.size("distinct_words") - F.col("position"),
                           F.size("known") - F.array_position("known", F.col("word")) + 1) >= F.col("needed")))
     common = F.array_intersect("distinct_words", F.col("known"))
-    places = F.filter(F.sequence(F.lit(0), F.least(F.size("block"), F.lit(STRIDE)) - 1),
+    places = F.filter(F.sequence(F.lit(0), F.least(F.size("block"), F.lit(stride)) - 1),
                       lambda at: F.slice("block", at + 1, F.size("words")) == F.col("words"))
     return (met.withColumn("common", common)
             .where(F.size("common") >= F.col("needed"))

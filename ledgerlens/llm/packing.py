@@ -14,6 +14,7 @@ import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -81,8 +82,8 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
     For every limit up to half the capacity, pieces longer than the rest of a
     sequence count as a whole one, and pieces under the limit as nothing.
     """
-    count = np.bincount(lengths, minlength=capacity + 1)
-    pieces_to, tokens_to = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
+    having = np.bincount(lengths, minlength=capacity + 1)
+    pieces_to, tokens_to = np.cumsum(having), np.cumsum(having * np.arange(capacity + 1))
     limit = np.arange(capacity // 2 + 1)
     whole = pieces_to[capacity] - pieces_to[capacity - limit]
     below = np.where(limit > 0, tokens_to[limit - 1], 0)
@@ -122,7 +123,7 @@ def _pack_group(capacity: int, turn: int):
             settled = room == 0
         else:
             settled = np.arange(len(room)) != np.argmax(room)
-        number = (turn << 58) + (key[0].as_py() << 22) + sequence
+        number = (turn << 50) + (key[0].as_py() << 22) + sequence
         return pa.table([*rows.select(["id", "piece", "start", "length", "ids_crc32"]).columns,
                          pa.array(number), pa.array(offset), pa.array(settled[sequence])],
                         names=["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "settled"])
@@ -136,7 +137,7 @@ def _pack_all(rows: DataFrame, n: int, capacity: int, turn: int) -> DataFrame:
     return rows.groupBy("dealt").applyInArrow(_pack_group(capacity, turn), PLACED).checkpoint()
 
 
-def pack(cut_documents: DataFrame, capacity: int = CAPACITY, turns: int = 4) -> DataFrame:
+def pack(cut_documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a sequence and an offset in it.
 
     ``cut_documents`` has (id, piece, start, length, ids_crc32), with lengths
@@ -149,7 +150,7 @@ def pack(cut_documents: DataFrame, capacity: int = CAPACITY, turns: int = 4) ->
     placed = _pack_all(cut_documents, cut_documents.count(), capacity, 0)
     done = placed.where("settled")
     pool = placed.where("not settled")
-    for turn in range(1, turns):
+    for turn in count(1):
         n, sequences, tokens = pool.agg(F.count("*"), F.count_distinct("sequence_id"), F.sum("length")).first()
         if sequences <= -(-(tokens or 0) // capacity):
             break

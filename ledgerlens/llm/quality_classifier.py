@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 #: Labelled texts that a model is fitted on at most.
 SAMPLE = 4_000
 #: An n-gram needs this many labelled texts to count.
@@ -137,8 +139,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, quality) with 1 for good
     and 0 for bad texts; rows with NULL in either are left out.  The executors
-    split the texts; the driver gets the sample's distinct n-grams.
+    split the texts and count; the driver gets the n-grams that several texts
+    of the sample have.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     picked = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "quality").limit(sample))
 
@@ -148,8 +152,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             yield pa.array([sorted(g if isinstance(g, str) else "\t" + "\t".join(g) for g in ngrams(t.as_py() or ""))
                             for t in texts], pa.list_(pa.string()))
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "quality", joined_ngrams("text").alias("grams")).repartition(8))
+    texts = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+             .select("doc_id", "quality", joined_ngrams("text").alias("grams")).repartition(8).checkpoint()
+             .withColumn("row", F.monotonically_increasing_id()))
+    held = texts.select("row", F.explode("grams").alias("gram"))
+    common = held.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS).select("gram")
+    left = held.join(common, "gram", "left_semi").groupBy("row").agg(F.collect_list("gram").alias("grams"))
+    rows = texts.drop("grams").join(left, "row", "left").select("doc_id", "quality", F.coalesce("grams", F.array()).alias("grams"))
     known: dict[str, str | tuple[str, ...]] = {}  # equal n-grams are kept once
 
     def gram_of(joined: str) -> str | tuple[str, ...]:
@@ -157,9 +166,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             known[joined] = tuple(joined[1:].split("\t")) if joined.startswith("\t") else joined
         return known[joined]
 
-    found = sorted(((row.doc_id, row.quality, set(map(gram_of, row.grams))) for row in rows.toLocalIterator()),
-                   key=lambda row: row[:2])
-    grams = [row[2] for row in found]
+    found = sorted(((row.doc_id, row.quality, sorted(row.grams)) for row in rows.toLocalIterator()))
+    grams = [set(map(gram_of, row[2])) for row in found]
     return fit_model(grams, np.array([row[1] == 1 for row in found], dtype=bool))
 
 

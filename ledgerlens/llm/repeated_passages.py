@@ -10,7 +10,8 @@ bucket and is taken apart there.
 Two things are settled before any text travels.  Minimisers that occur in one
 document only cannot belong to a repeated window; a bit table of fixed size
 sorts out most of them.  And windows of a very frequent minimiser are spread
-over buckets of their own, as 128-bit digests.
+over buckets of their own, as 128-bit digests; a second bit table marks these
+minimisers, and whatever else it marks is found as digests just as well.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SEED_WORDS = 8
 LONGEST_RUN = 256
 #: The bit table grows with the minimisers to note, up to 32 MB.
 MOST_BITS_LOG2 = 28
-#: Runs of one minimiser that may meet in one bucket, unless over a million minimisers exceed it.
+#: Runs of one minimiser that may meet in one bucket.
 BUCKET_RUNS = 10_000
 FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -81,8 +82,9 @@ def _slot(minimisers: np.ndarray, bits_log2: int) -> np.ndarray:
     return minimisers & ((1 << bits_log2) - 1)
 
 
-def _bit_table(shared: DataFrame, n: int) -> tuple[np.ndarray, int]:
-    """A bit for the slot of each minimiser; collected as 64 strips of fixed size."""
+def _bit_table(shared: DataFrame) -> tuple[np.ndarray, int]:
+    """A bit for the slot of each minimiser, and the size of the table; collected as 64 strips of fixed size."""
+    n = shared.count()
     bits_log2 = min(MOST_BITS_LOG2, max(16, int(n).bit_length() + 4))
     strip_log2 = bits_log2 - 6
 
@@ -105,18 +107,21 @@ def _bit_table(shared: DataFrame, n: int) -> tuple[np.ndarray, int]:
     return table.ravel(), bits_log2
 
 
-def _packed_runs(window: int, table, bits_log2: int, frequent):
+def _marked(table: tuple[np.ndarray, int], minimisers: np.ndarray) -> np.ndarray:
+    bits, bits_log2 = table
+    slots = _slot(minimisers, bits_log2)
+    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _packed_runs(window: int, shared, frequent):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, spread = table.value, frequent.value
         for batch in batches:
             rows: list[tuple[int, int, int, int, bool, bytes]] = []
             for doc, version, text in zip(batch.column("id").to_pylist(), batch.column("version").to_pylist(),
                                           batch.column("text")):
                 words = (text.as_py() or b"").split()
                 values, starts, counts = runs_of(words, window)
-                slots = _slot(values, bits_log2)
-                noted = (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
-                often = np.isin(values, spread)
+                noted, often = _marked(shared.value, values), _marked(frequent.value, values)
                 for value, start, count, apart in zip(values[noted].tolist(), starts[noted].tolist(),
                                                       counts[noted].tolist(), often[noted].tolist()):
                     if not apart:
@@ -196,13 +201,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = (texts.select("id", "text").mapInArrow(_minimisers(window), "minimiser long, id long")
               .groupBy("minimiser").agg(F.count("*").alias("runs"), F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("minimiser", "runs").checkpoint())
-    n, total = shared.agg(F.count("*"), F.coalesce(F.sum("runs"), F.lit(0))).first()
-    # At most a million minimisers can exceed a millionth of all runs.
-    frequent = shared.where(F.col("runs") > max(BUCKET_RUNS, total // 1_000_000)).select("minimiser").collect()
-    table, bits_log2 = _bit_table(shared, n)
-    context = spark.sparkContext
-    packed = _packed_runs(window, context.broadcast(table), bits_log2,
-                          context.broadcast(np.array([row[0] for row in frequent], dtype=np.int64)))
+    tables = (_bit_table(some) for some in (shared, shared.where(F.col("runs") > BUCKET_RUNS)))
+    packed = _packed_runs(window, *map(spark.sparkContext.broadcast, tables))
     spans = (texts.mapInArrow(packed, "bucket long, id long, version long, start long, digested boolean, run binary")
              .repartition("bucket").sortWithinPartitions("bucket", "id")
              .mapInArrow(_repeats(window), "id long, version long, first long, end long")

@@ -30,6 +30,8 @@ SEED = 42
 PROBE_COST = 200
 #: Cells of one block of pairwise comparisons, 8 bytes each.
 BLOCK = 1 << 21
+#: Fingerprints that one task compares in one bucket.
+LARGEST_BUCKET = 1 << 14
 
 
 def fingerprint_of(text: bytes, shingle: int) -> int:
@@ -169,10 +171,22 @@ def link_bucket(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.nda
                 yield root, frontier
 
 
-def _bucket_links(distance: int):
+LINKS = "a long, b long, mask long, value long"
+
+
+def _bucket_links(distance: int, largest: int | None = None):
+    """Links (a, b) between the ids of a bucket.
+
+    A bucket of more than ``largest`` rows is passed on instead: ``a`` and
+    ``b`` are then a fingerprint and its id, and mask and value are set.
+    """
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows (mask, value, print, id) come sorted by mask and value; the last bucket waits for the next batch."""
         waiting = np.empty((0, 4), dtype=np.int64)
+        names = ["a", "b", "mask", "value"]
+
+        def passed_on(rows: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in (2, 3, 0, 1)], names)
 
         def linked(rows: np.ndarray) -> pa.RecordBatch:
             left, right = [], []
@@ -188,16 +202,27 @@ def _bucket_links(distance: int):
                     left.append(np.full(len(reached), ids[root]))
                     right.append(ids[reached])
             none = [np.empty(0, dtype=np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(none + left)),
-                                               pa.array(np.concatenate(none + right))], ["a", "b"])
+            a, b = (pa.array(np.concatenate(none + ends)) for ends in (left, right))
+            return pa.RecordBatch.from_arrays([a, b, pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int64())], names)
 
         pending: list[np.ndarray] = []
+        too_large: np.ndarray | None = None  # mask and value of a bucket that is being passed on
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            if too_large is not None:
+                more = int((rows[:, :2] == too_large).all(axis=1).sum())
+                yield passed_on(rows[:more])
+                rows = rows[more:]
+                if not len(rows):
+                    continue
+                too_large = None
             if (rows[-1, :2] == rows[0, :2]).all() and (not pending or (pending[-1][-1, :2] == rows[0, :2]).all()):
                 pending.append(rows)
+                if largest is not None and sum(map(len, pending)) > largest:
+                    yield passed_on(np.concatenate(pending))
+                    pending, too_large = [], rows[0, :2]
                 continue
             rows = np.concatenate([*pending, rows])
             last = len(rows) - int(np.argmax((rows[::-1, :2] != rows[-1, :2]).any(axis=1)))
@@ -208,6 +233,26 @@ def _bucket_links(distance: int):
     return links
 
 
+def _links(probes: DataFrame, distance: int) -> DataFrame:
+    """Links between all ids that lie within the distance in a common bucket; ``probes`` has (mask, value, print, id).
+
+    The rows of a large bucket are dealt into blocks.  Every two blocks meet in
+    a bucket of their own, so that many tasks share the comparisons.
+    """
+    def search(rows: DataFrame, largest: int | None) -> DataFrame:
+        return rows.repartition("mask", "value").sortWithinPartitions("mask", "value").mapInArrow(
+            _bucket_links(distance, largest), LINKS)
+
+    found = search(probes, LARGEST_BUCKET).checkpoint()
+    large = found.where("mask is not null")
+    sizes = large.groupBy("mask", "value").agg(F.ceil(F.count(F.lit(1)) / LARGEST_BUCKET).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("a"), F.col("blocks")), F.col("other")
+    blocks = large.join(sizes, ["mask", "value"]).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pairs = blocks.select(F.xxhash64("mask", "value").alias("mask"),
+                          (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("value"), "a", "b")
+    return found.where("mask is null").select("a", "b").union(search(pairs, None).select("a", "b"))
+
+
 def near_duplicates(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Component of every document among fingerprints linked within a distance.
 
@@ -236,9 +281,7 @@ def near_duplicates(prints: DataFrame, distance: int = 4) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(k).cast("long").alias("mask"),
                                      F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value"))
                             for k, mask in enumerate(signed)])).alias("probe"), "fingerprint", "first")
-    links = (probes.select("probe.mask", "probe.value", "fingerprint", "first")
-             .repartition("mask", "value").sortWithinPartitions("mask", "value")
-             .mapInArrow(_bucket_links(distance), "a long, b long"))
+    links = _links(probes.select("probe.mask", "probe.value", "fingerprint", "first"), distance)
     components = component_of(links)
     named = different.join(components, F.col("first") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component"))

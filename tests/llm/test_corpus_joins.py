@@ -23,7 +23,11 @@ from ledgerlens.session import fresh_workspace
 RANKS = str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken")
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("largest", [simhash.LARGEST_BUCKET, 5])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, largest):
+    """With few fingerprints allowed in a bucket, large ones are dealt into blocks."""
+    monkeypatch.setattr(simhash, "LARGEST_BUCKET", largest)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000" if largest > 5 else "3")
     pick = random.Random(3)
     prints = []
     for _ in range(60):
@@ -46,6 +50,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [component[row[0]] for row in rows] == expected.tolist()
     assert (component[5000], component[None]) == (5000, expected[0])
     assert simhash.near_duplicates(found.limit(0)).collect() == []
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_one_large_bucket_is_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LARGEST_BUCKET", 200)
+    pick = random.Random(9)
+    prints = [pick.getrandbits(63) for _ in range(1_500)]
+    prints += [value ^ 1 << pick.randrange(63) for value in prints[:500]]
+    probes = spark.createDataFrame([(0, 0, value, i) for i, value in enumerate(prints)],
+                                   "mask long, value long, fingerprint long, first long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    links = simhash._links(probes, 4)
+    shared = links.withColumn("task", F.spark_partition_id()).select("task").distinct().count()
+    found = {frozenset(row) for row in links.collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {frozenset((i, 1_500 + i)) for i in range(500)} and shared > 1
 
 
 def test_probes_cover_every_pair_within_the_distance():
@@ -125,6 +145,16 @@ def test_license_places_equal_a_plain_search(spark):
     assert (found[202].labels, found[202].score, found[203].labels) == ("cc-by-nc", 1.0, "")
 
 
+def test_long_templates_are_found(spark):
+    """A made-up notice of 100 words, standing word for word at several places in a text."""
+    notice = " ".join(f"term{i}" for i in range(100))
+    templates = (*license_scan.PHRASES, license_scan.Template("long", notice), license_scan.Template("whole", notice, True))
+    rows = [(before, "x " * before + notice + " y" * 70) for before in (0, 31, 99, 150)] + [(999, "x " * 500)]
+    found = license_scan.scan(spark.createDataFrame(rows, "id long, text string"), templates).collect()
+    assert {row.id: (row.labels, row.first_word) for row in found} == {
+        **{before: ("long,whole", before) for before in (0, 31, 99, 150)}, 999: ("", None)}
+
+
 class InMemory(io.BytesIO):
     def size(self) -> int:
         return len(self.getvalue())
@@ -168,10 +198,11 @@ def test_near_duplicates_are_dropped_row_by_row(spark):
     one, two, three = (" ".join("".join(pick.choices("etaoinshr", k=6)) for _ in range(200)) for _ in range(3))
     rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (4, two), (None, one)]
     path = f"{fresh_workspace(spark, 'rows')}/docs"
-    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    clashing = [F.lit("x").alias(name) for name in ("file", "row", "place", "component", "fingerprint")]
+    spark.createDataFrame(rows, "doc_id long, text string").select("*", *clashing).repartition(3).write.parquet(path)
     left = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(path), "")
-    assert left.columns == ["doc_id", "text"]
-    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, one)], key=str)
+    assert left.columns == ["doc_id", "text", "file", "row", "place", "component", "fingerprint"]
+    assert sorted((tuple(row)[:2] for row in left.collect()), key=str) == sorted([(1, one), (2, two), (3, three), (None, one)], key=str)
 
 
 def test_pipeline_keeps_clean_documents(spark, sf001):
