@@ -61,10 +61,12 @@ def test_one_large_bucket_is_shared_by_several_tasks(spark, monkeypatch):
     probes = spark.createDataFrame([(0, 0, value, i) for i, value in enumerate(prints)],
                                    "mask long, value long, fingerprint long, first long")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     links = simhash._links(probes, 4)
     shared = links.withColumn("task", F.spark_partition_id()).select("task").distinct().count()
     found = {frozenset(row) for row in links.collect()}
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for name in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.adaptive.coalescePartitions.enabled"):
+        spark.conf.unset(name)
     assert found == {frozenset((i, 1_500 + i)) for i in range(500)} and shared > 1
 
 
