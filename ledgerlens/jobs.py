@@ -303,7 +303,7 @@ def resume_intake_load(spark: SparkSession, root: str, stop_after: int = 5) -> D
 
 
 def intake_violations(spark: SparkSession, root: str) -> DataFrame:
-    return I.intake_violations(I.load_each(I.read_intake(spark, root), load_shop(spark, root)))
+    return I.intake_violations(I.read_intake(spark, root), load_shop(spark, root))
 
 
 # ---------------------------------------------------------------------------
