@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators.rules import VIOLATIONS, with_violations
+from ledgerlens.operators.rules import row_counts
+from ledgerlens.session import fresh_workspace
 from ledgerlens.sources.schemas import ORDERS, STORED_SPECS, TableSpec
 
 PARTITION_COLUMNS = {"orders": ("status",)}
@@ -68,13 +69,13 @@ def reload_tables(spark: SparkSession, tables: dict[str, DataFrame], database: s
     rows = []
     if drop_only:
         return spark.createDataFrame([(s.name, 0, 0, False, 0) for s in STORED_SPECS], RELOAD_SCHEMA)
+    folder = fresh_workspace(spark, "offending-keys")
     written: dict[str, DataFrame] = {}
     for spec in STORED_SPECS:
         df = tables[spec.name]
         parents = {fk.parent: written.get(fk.parent) for fk in spec.foreign_keys}
-        checked = with_violations(df, spec, parents)
-        stats = checked.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size(VIOLATIONS) > 0).alias("bad")).first()
-        ok = stats["bad"] == 0
+        total, bad = row_counts(df, spec, parents, folder)
+        ok = bad == 0
         count = 0
         if ok:
             spark.sql(table_ddl(database, spec))
@@ -83,7 +84,7 @@ def reload_tables(spark: SparkSession, tables: dict[str, DataFrame], database: s
             back = spark.table(name)
             count = back.count()
             written[spec.name] = back.select("id")
-        rows.append((spec.name, stats["n"], stats["bad"], ok, count))
+        rows.append((spec.name, total, bad, ok, count))
     return spark.createDataFrame(rows, RELOAD_SCHEMA)
 
 

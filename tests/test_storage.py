@@ -8,9 +8,11 @@ import os
 import pyarrow.parquet as pq
 
 import seed
+from ledgerlens.operators.rules import row_counts
 from ledgerlens.plans import quality as Q
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources import storage as S
+from ledgerlens.sources.schemas import ORDER_ITEMS
 from ledgerlens.sources.tables import load_shop
 
 
@@ -78,3 +80,14 @@ def test_stored_violations_on_made_up_rows(spark):
     assert got == [("duplicate", "order_id,product_id", 1), ("duplicate", "order_id,product_id", 11),
                    ("generated", "subtotal", 2), ("no_parent", "order_id", 12), ("no_parent", "product_id", 12),
                    ("out_of_range", "quantity", 11)]
+
+
+def test_bad_rows_are_counted_once(spark):
+    shop = seed.seed_shop(spark)
+    # Made-up lines that break one rule or several at once.
+    lines = seed.lines(spark, seed.SEED_LINES + [(1, 1, 0, "5.00"), (9, 99, 1, "1.00"), (9, 99, 1, "1.00"), (5, 99, 1, "1.00")])
+    lines = lines.unionByName(lines.where("id = 3"))  # one row stored twice
+    parents = {"orders": shop.orders.select("id"), "products": shop.products.select("id")}
+    assert row_counts(lines, ORDER_ITEMS, parents, fresh_workspace(spark, "test-counts")) == (15, 7)
+    assert row_counts(lines.limit(0), ORDER_ITEMS, parents, fresh_workspace(spark, "test-counts")) == (0, 0)
+    assert row_counts(lines, ORDER_ITEMS, {}, fresh_workspace(spark, "test-counts")) == (15, 15)
