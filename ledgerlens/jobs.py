@@ -23,6 +23,7 @@ from ledgerlens.plans import nightly as N
 from ledgerlens.plans import quality as Q
 from ledgerlens.plans import repair as P
 from ledgerlens.plans import reports as R
+from ledgerlens.plans import sales_summary as SS
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources import storage as S
 from ledgerlens.sources import versions as V
@@ -30,6 +31,7 @@ from ledgerlens.sources.schemas import STORED_SPECS
 from ledgerlens.sources.tables import load_shop, read_table, table_path
 from ledgerlens.streaming import late_orders as LT
 from ledgerlens.streaming import order_intake as ST
+from ledgerlens.streaming import order_status as OS
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -437,3 +439,50 @@ def merge_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
 
 def intake_batch_latency(spark: SparkSession, root: str) -> DataFrame:
     return AR.intake_batch_latency(I.read_intake(spark, root))
+
+
+def erase_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Write the users table without the personal data of those who asked to be deleted, and list it."""
+    return CU.erase_personal_data(load_shop(spark, root).users, read_table(spark, root, "delete_requests"),
+                                  fresh_workspace(spark, "erased-users"))
+
+
+# ---------------------------------------------------------------------------
+# Stock, retention and column profiles
+
+
+def category_stats_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return R.category_stats_by_status(load_shop(spark, root))
+
+
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    return R.stock_cover(load_shop(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return R.cohort_retention(load_shop(spark, root))
+
+
+def profile_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    return Q.profile_stored_tables(load_shop(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Tables that follow new data
+
+
+def sync_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the orders table up to date with the stream of status changes, and list every order's status."""
+    changes = OS.change_stream(spark, root, file_glob="order_status_changes.parquet")
+    orders = OS.sync_order_status(changes, load_shop(spark, root).orders, fresh_workspace(spark, "order-status"))
+    return orders.select(F.col("id").alias("order_id"), "status", "updated_at").orderBy("order_id")
+
+
+def refresh_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily sales summary, load all intake into the live tables, and bring the summary up to date."""
+    live, folder = fresh_workspace(spark, "live-shop"), fresh_workspace(spark, "sales-summary")
+    before = V.start(spark, live, {spec.name: table_path(root, spec.file) for spec in STORED_SPECS})
+    SS.start_summary(V.read(spark, before), f"{folder}/summary")
+    no_requests = read_table(spark, root, "delete_requests").limit(0)
+    after = N.nightly_update(spark, live, I.read_intake(spark, root), no_requests)
+    return SS.refresh_summary(spark, folder, before, after, run=1).orderBy("day", "category_id")

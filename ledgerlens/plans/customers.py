@@ -1,4 +1,4 @@
-"""Customer scores, and the merge of accounts that belong to one person."""
+"""Customer scores, the merge of accounts that belong to one person, and the erasure of personal data."""
 
 from __future__ import annotations
 
@@ -85,3 +85,50 @@ SELECT u.id AS user_id, u.kept AS kept_user_id, count(o.id) AS orders_moved
 FROM u LEFT JOIN shop_orders o ON o.user_id = u.id WHERE u.id <> u.kept
 GROUP BY u.id, u.kept ORDER BY u.id
 """
+
+
+#: What erased rows hold.  The address ends in a domain that is reserved for names that never exist.
+ERASED_NAME, ERASED_HASH, ERASED_EMAIL = "Erased user", "!", "erased-%d-%d@erased.invalid"
+
+
+def users_to_erase(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct ids of the users named by delete requests and of all other accounts with their emails."""
+    asked = requests.where("target = 'user'").select(F.col("target_id").alias("id")).distinct()
+    emails = users.select("id", normalized_email())
+    found = emails.join(asked, "id", "left_semi")
+    same_email = emails.join(found.select("normalized").distinct(), "normalized", "left_semi")
+    return found.select("id").union(same_email.select("id")).distinct()
+
+
+def erase_personal_data(users: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """Write users to ``folder/users`` with email, name and password hash of those who asked for it replaced.
+
+    The new values depend on the user's id alone, apart from a number in the
+    email: it is raised where another user, whose data stay, already has the
+    address.  Returns every user's email and name afterwards.
+    """
+    spark = users.sparkSession
+    users_to_erase(users, requests).write.parquet(f"{folder}/erased")
+    gone = spark.read.schema("id long").parquet(f"{folder}/erased")
+    parts = r"^erased-(\d{1,18})-(\d{1,9})@erased\.invalid$"
+    taken = (users.join(gone, "id", "left_anti").select("id", normalized_email()).where(F.col("normalized").rlike(parts))
+             .select(F.col("id").alias("holder"), *(F.regexp_extract("normalized", parts, group).cast("long").alias(name)
+                                                    for group, name in ((1, "id"), (2, "number"))))
+             .where("holder <> id").groupBy("id").agg((F.max("number") + 1).alias("free")))
+    marked = gone.join(taken, "id", "left").select("id", F.coalesce("free", F.lit(0)).alias("free"))
+    new = {"email": F.format_string(ERASED_EMAIL, "id", "free"), "name": F.lit(ERASED_NAME), "password_hash": F.lit(ERASED_HASH)}
+    columns = [F.when(F.col("free").isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in users.columns]
+    users.join(marked, "id", "left").select(*columns).write.parquet(f"{folder}/users")
+    after = spark.read.schema(users.schema).parquet(f"{folder}/users").select(F.col("id").alias("user_id"), "email", "name")
+    erased = gone.select(F.col("id").alias("user_id"), F.lit(True).alias("erased"))
+    return after.join(erased, "user_id", "left").na.fill(False, ["erased"]).orderBy("user_id")
+
+
+ERASE_PERSONAL_DATA_SQL = """
+WITH u AS (SELECT *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized,
+                  id IN (SELECT target_id FROM delete_requests WHERE target = 'user') AS asked FROM shop_users),
+e AS (SELECT *, asked OR normalized IN (SELECT normalized FROM u WHERE asked) AS erased FROM u)
+SELECT id AS user_id, CASE WHEN erased THEN 'erased-' || id || '-0@erased.invalid' ELSE email END AS email,
+       CASE WHEN erased THEN 'Erased user' ELSE name END AS name, erased
+FROM e ORDER BY id
+"""

@@ -1,10 +1,11 @@
-"""Data-quality audits of the stored snapshot: declared rules and declared schemas."""
+"""Data-quality audits of the stored snapshot: declared rules, declared schemas and column profiles."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.rules import broken_rules
@@ -76,3 +77,40 @@ def check_table_schemas(spark: SparkSession, root: str, files: list[str] | None
                            T.StructField("declared_type", T.StringType()), T.StructField("found_type", T.StringType()),
                            T.StructField("ok", T.BooleanType())])
     return spark.createDataFrame(rows, schema).orderBy("table_name", "column_name")
+
+
+def profile_column(df: DataFrame, table: str, field: T.StructField) -> DataFrame:
+    """One row of figures about a column, found from the number of rows with each of its values."""
+    is_text = isinstance(field.dataType, T.StringType)
+    has_range = isinstance(field.dataType, (T.NumericType, T.TimestampNTZType))
+    value = F.col("value")
+    values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    length = F.max(F.char_length(value)) if is_text else F.lit(None).cast("int")
+    lowest, highest = ((f(value) if has_range else F.lit(None)).cast("string") for f in (F.min, F.max))
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count(value).alias("distinct_count"), length.alias("max_length"), lowest.alias("lowest"), highest.alias("highest"),
+    ).select(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+
+def profile_stored_tables(shop: Shop) -> DataFrame:
+    """Row, NULL and distinct counts, text lengths and value ranges of every column of the five tables."""
+    parts = [profile_column(df, name, field) for name, df in shop.by_name().items() for field in df.schema.fields]
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "column_name")
+
+
+def _profile_sql() -> str:
+    parts = []
+    for spec in STORED_SPECS:
+        for field in spec.schema.fields:
+            c, ranged = field.name, isinstance(field.dataType, (T.NumericType, T.TimestampNTZType))
+            length = f"max(length({c}))" if isinstance(field.dataType, T.StringType) else "NULL"
+            low, high = (f"CAST({f}({c}) AS VARCHAR)" if ranged else "NULL" for f in ("min", "max"))
+            parts.append(f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                         f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+                         f"{length} AS max_length, {low} AS lowest, {high} AS highest FROM {spec.file}")
+    return "\nUNION ALL\n".join(parts) + "\nORDER BY table_name, column_name"
+
+
+PROFILE_STORED_TABLES_SQL = _profile_sql()

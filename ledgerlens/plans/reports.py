@@ -339,16 +339,15 @@ def monthly_revenue_by_category(shop: Shop, statuses=SETTLED_STATUSES) -> DataFr
     """Settled line revenue, units and distinct orders per category and order month."""
     orders = (scoped_orders(shop.orders, statuses).where(F.col("created_at").isNotNull())
               .select(F.col("id").alias("order_id"), month_start("created_at").alias("month")))
-    lines = shop.order_items.select("order_id", "product_id", "quantity", "subtotal").join(orders, "order_id")
-    # One row per (product, month, order) before the product lookup.
-    per = lines.groupBy("product_id", "month", "order_id").agg(
+    owners = present_in(shop.products.select(F.col("id").alias("product_id"), "category_id"), "category_id", shop.categories)
+    lines = skew_safe_join(shop.order_items.select("order_id", "product_id", "quantity", "subtotal"), owners, "product_id",
+                           salt_by=["order_id"])
+    # The join by order leaves an order's lines together, so adding them up per category moves no row.
+    per = lines.join(orders, "order_id").groupBy("order_id", "month", "category_id").agg(
         F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"))
-    owners = shop.products.select(F.col("id").alias("product_id"), "category_id")
-    per = present_in(skew_safe_join(per, owners, "product_id", salt_by=["order_id", "month"],
-                                    counts_from=shop.order_items), "category_id", shop.categories)
     agg = per.groupBy("category_id", "month").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("units").alias("units"),
-        F.count_distinct("order_id").alias("orders"))
+        F.count(F.lit(1)).alias("orders"))
     named = with_attributes(agg, "category_id", shop.categories, {"name": "category_name"})
     return (named.select("category_id", "category_name", "month", "revenue", "units", "orders")
             .orderBy("month", "category_id"))
@@ -367,6 +366,47 @@ ORDER BY month, p.category_id
 """
 
 
+def category_stats_by_status(shop: Shop) -> DataFrame:
+    """Products and stock of every category, split into active, inactive and unknown ones."""
+    flags = {"active": F.col("active"), "inactive": ~F.col("active"), "unknown": F.col("active").isNull()}
+    counts = [F.count_if(flag).alias(f"{name}_products") for name, flag in flags.items()]
+    stocks = [F.sum(F.when(flag, F.col("stock"))).alias(f"{name}_stock") for name, flag in flags.items()]
+    per = shop.products.groupBy("category_id").agg(*counts, *stocks)
+    categories = shop.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    return categories.join(per, "category_id", "left").na.fill(0, [f"{name}_products" for name in flags]).orderBy("category_id")
+
+
+CATEGORY_STATS_BY_STATUS_SQL = """
+SELECT c.id AS category_id, c.name AS category_name, count(*) FILTER (WHERE p.active) AS active_products,
+       count(*) FILTER (WHERE NOT p.active) AS inactive_products,
+       count(p.id) FILTER (WHERE p.active IS NULL) AS unknown_products,
+       sum(p.stock) FILTER (WHERE p.active) AS active_stock, sum(p.stock) FILTER (WHERE NOT p.active) AS inactive_stock,
+       sum(p.stock) FILTER (WHERE p.active IS NULL) AS unknown_stock
+FROM shop_categories c LEFT JOIN shop_products p ON p.category_id = c.id GROUP BY c.id, c.name ORDER BY c.id
+"""
+
+
+def stock_cover(shop: Shop, as_of: dt.date | str = AS_OF, days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at its sales rate of the last ``days`` days; NULL if none was sold."""
+    at = F.col("created_at")
+    recent = scoped_orders(shop.orders, None).where((at >= lookback_cutoff(as_of, days)) & (at < lookback_cutoff(as_of, 0)))
+    sold = (present_in(shop.order_items.select("order_id", "product_id", "quantity"), "order_id", recent)
+            .groupBy("product_id").agg(F.sum("quantity").alias("units_sold")))
+    units = F.coalesce("units_sold", F.lit(0)).alias("units_sold")
+    days_left = F.col("stock").cast("double") * days / F.nullif("units_sold", F.lit(0))
+    return (shop.products.select(F.col("id").alias("product_id"), "stock").join(sold, "product_id", "left")
+            .select("product_id", "stock", units, days_left.alias("days_left")).orderBy("product_id"))
+
+
+STOCK_COVER_SQL = """
+WITH s AS (SELECT l.product_id, sum(l.quantity) AS units FROM shop_order_lines l JOIN shop_orders o ON o.id = l.order_id
+           WHERE o.status <> 'cancelled' AND o.created_at >= TIMESTAMP '2025-10-23' AND o.created_at < TIMESTAMP '2026-01-21'
+           GROUP BY l.product_id)
+SELECT p.id AS product_id, p.stock, coalesce(s.units, 0) AS units_sold, p.stock::DOUBLE * 90 / s.units AS days_left
+FROM shop_products p LEFT JOIN s ON s.product_id = p.id ORDER BY p.id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Customer reports
 
@@ -583,6 +623,35 @@ ORDER BY 1
 """
 
 
+def cohort_retention(shop: Shop, statuses=None) -> DataFrame:
+    """Of the users who first bought in a month, how many bought again in each later month.
+
+    A user's orders shrink to the set of months with one before they are
+    shuffled, so a very active user weighs no more than others.
+    """
+    orders = scoped_orders(shop.orders, statuses).where(F.col("created_at").isNotNull())
+    months = orders.groupBy("user_id").agg(F.collect_set(month_start("created_at")).alias("months"))
+    active = (present_in(months, "user_id", shop.users)
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users")))
+    later = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).alias("months_later")
+    everyone = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return (active.select("cohort_month", later, everyone.alias("cohort_users"), "active_users")
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users")).orderBy("cohort_month", "months_later"))
+
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month FROM shop_orders
+           WHERE status <> 'cancelled' AND created_at IS NOT NULL AND user_id IN (SELECT id FROM shop_users)),
+f AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_users,
+       count(*) AS active_users, count(*)::DOUBLE / cohort_users AS retention
+FROM m JOIN f USING (user_id) JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_users
+ORDER BY cohort_month, months_later
+"""
+
+
 def signup_cohorts(shop: Shop) -> DataFrame:
     """Users counted by month of registration; an unknown date is its own row."""
     return (shop.users.groupBy(month_start("created_at").alias("cohort_month"))

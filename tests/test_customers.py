@@ -15,10 +15,10 @@ from ledgerlens.operators.asof import first_after
 from ledgerlens.operators.ranks import counts_below, order_statistics
 from ledgerlens.plans.baskets import frequent_product_pairs
 from ledgerlens.plans.controls import user_email_clashes
-from ledgerlens.plans.customers import merge_duplicate_users
+from ledgerlens.plans.customers import erase_personal_data, merge_duplicate_users
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources.schemas import ORDERS, USERS
-from ledgerlens.sources.tables import load_shop
+from ledgerlens.sources.tables import load_shop, read_table
 
 T0 = dt.datetime(2026, 1, 21, 9, 30)
 
@@ -89,3 +89,29 @@ def test_pairs_of_products(spark):
     assert [tuple(row) for row in frequent_product_pairs(shop).collect()] == [(1, 2, 3, 3 * 5 / (4 * 4))]
     assert frequent_product_pairs(shop, 2).count() == 3
     assert frequent_product_pairs(shop._replace(order_items=shop.order_items.where(F.lit(False)))).collect() == []
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_a_second_erasure_changes_nothing(spark, request, where):
+    root, folders = request.getfixturevalue(where), [fresh_workspace(spark, "test-erase") for _ in range(2)]
+    users, requests = load_shop(spark, root).users, read_table(spark, root, "delete_requests")
+    erased = {row.user_id for row in erase_personal_data(users, requests, folders[0]).where("erased").collect()}
+    first = spark.read.schema(USERS.schema).parquet(f"{folders[0]}/users")
+    before, after = ({row.id: row for row in table.collect()} for table in (users, first))
+    assert before.keys() == after.keys() and erased
+    assert {i for i in before if before[i] != after[i]} == erased
+    assert all(before[i].password_hash != after[i].password_hash and before[i].created_at == after[i].created_at for i in erased)
+    erase_personal_data(first, requests, folders[1])
+    second = spark.read.schema(USERS.schema).parquet(f"{folders[1]}/users")
+    assert {row.id: row for row in second.collect()} == after
+
+
+def test_erased_emails_are_free(spark):
+    # Made-up accounts: 1 asks; 2 is the same person; 3 and 4 hold addresses that 1 and 2 would get.
+    emails = {1: "Ann@example.test", 2: " ann@EXAMPLE.test", 3: "Erased-1-0@erased.invalid", 4: "erased-2-7@erased.invalid",
+              5: "erased-5-0@erased.invalid", 6: "bo@example.test"}
+    users = spark.createDataFrame([(i, email, "N", "h", True, T0, T0) for i, email in emails.items()], USERS.schema)
+    requests = spark.createDataFrame([(1, "user", 1), (2, "user", 1), (3, "user", 99), (4, "order", 6)],
+                                     "request_id long, target string, target_id long")
+    found = {row.user_id: row.email for row in erase_personal_data(users, requests, fresh_workspace(spark, "test-erase")).collect()}
+    assert found == {**emails, 1: "erased-1-1@erased.invalid", 2: "erased-2-8@erased.invalid"}

@@ -14,9 +14,10 @@ from ledgerlens import jobs
 from ledgerlens.operators import deletes
 from ledgerlens.plans import arrivals, baskets, controls, customers, history, intake, quality, repair, reports
 from ledgerlens.sources import storage
-from ledgerlens.streaming import late_orders, order_intake
+from ledgerlens.streaming import late_orders, order_intake, order_status
 
-MODULES = (reports, controls, history, baskets, customers, arrivals, quality, repair, deletes, storage, intake, order_intake, late_orders)
+MODULES = (reports, controls, history, baskets, customers, arrivals, quality, repair, deletes, storage, intake, order_intake, order_status,
+           late_orders)
 
 
 def statement(name: str) -> str | None:
