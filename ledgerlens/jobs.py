@@ -428,6 +428,10 @@ def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
     return B.frequent_product_pairs(load_shop(spark, root)).orderBy("product_a", "product_b")
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    return B.recommend_products(load_shop(spark, root)).orderBy("user_id", "rank")
+
+
 def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return CU.customer_rfm_scores(load_shop(spark, root))
 

@@ -13,7 +13,7 @@ import seed
 from ledgerlens.functions.dates import micros_between
 from ledgerlens.operators.asof import first_after
 from ledgerlens.operators.ranks import counts_below, order_statistics
-from ledgerlens.plans.baskets import frequent_product_pairs
+from ledgerlens.plans.baskets import frequent_product_pairs, recommend_products
 from ledgerlens.plans.controls import user_email_clashes
 from ledgerlens.plans.customers import erase_personal_data, merge_duplicate_users
 from ledgerlens.session import fresh_workspace
@@ -88,6 +88,10 @@ def test_pairs_of_products(spark):
                          orders=spark.createDataFrame([(i, u, D(t), s, T0, T0) for i, u, t, s in orders], ORDERS.schema))
     assert [tuple(row) for row in frequent_product_pairs(shop).collect()] == [(1, 2, 3, 3 * 5 / (4 * 4))]
     assert frequent_product_pairs(shop, 2).count() == 3
+    # User 1 has products 1 to 3; user 2 joins with a single product and is offered its companions, ties by id.
+    shop = shop._replace(orders=shop.orders.withColumn("user_id", F.when(F.col("id") == 3, 2).otherwise(1).cast("long")),
+                         order_items=shop.order_items.where("order_id <> 3 or product_id = 1"))
+    assert [tuple(row) for row in recommend_products(shop, min_orders=2).collect()] == [(2, 1, 2, 2), (2, 2, 3, 2)]
     assert frequent_product_pairs(shop._replace(order_items=shop.order_items.where(F.lit(False)))).collect() == []
 
 
