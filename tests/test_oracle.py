@@ -29,7 +29,8 @@ def statement(name: str) -> str | None:
 
 
 CASES = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and statement(n))
-UNORDERED = {"edge_value_counts", "orphan_counts", "report_row_counts", "report_grain_checks", "table_counts"}
+UNORDERED = {"blocked_deletes", "edge_value_counts", "orphan_counts", "report_row_counts", "report_grain_checks",
+             "table_counts"}
 
 
 def test_cases_cover_the_reports():
