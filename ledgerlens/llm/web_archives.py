@@ -1,9 +1,11 @@
-"""Web pages as WARC records in ZIP-packaged archives, written and read in place.
-
-An archive holds one WARC file of separately compressed records and an index
-of where each one starts, both stored in the ZIP file without further
-compression.  A page whose payload equals that of an earlier page becomes a
-revisit record, which names that page instead of repeating the payload.
+"""Web pages as WARC records in WACZ archives, written and read in place.
+
+An archive is a ZIP file that holds one WARC file of separately compressed
+records, a CDXJ index of them by address, a list of the pages, and a
+description with the size and digest of each of these files.  They are stored
+without further compression.  A page whose payload equals that of an earlier
+page becomes a revisit record, which names that page instead of repeating the
+payload.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ import json
 import re
 import uuid
 import zipfile
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,7 +32,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 #: A task starts another archive after this many bytes of records.
 ARCHIVE_BYTES = 256 << 20
 RECORDS_IN_BATCH = 500
-WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
+WARC_MEMBER, INDEX_MEMBER, PAGES_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj", "pages/pages.jsonl"
+PACKAGE_MEMBER, PACKAGE_DIGEST_MEMBER = "datapackage.json", "datapackage-digest.json"
 RECORD = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                     ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
 
@@ -48,13 +52,40 @@ def _name(page: int | None) -> str:
     return f"<urn:page:{'' if page is None else page}>"
 
 
+def _target(url: str | None) -> str:
+    """The address as it stands in headers: without white space or other characters that need quoting."""
+    return quote(url or "", safe="!#$%&()*+,/:;=?@[]~'")
+
+
+def search_key(target: str) -> str:
+    """The address with its host turned round, so that the pages of a domain sort together."""
+    try:
+        parts = urlsplit(target)
+        host, port = parts.hostname, parts.port
+    except ValueError:
+        return target
+    if not host:
+        return target
+    place = ",".join(reversed(host.removeprefix("www.").split("."))) + ("" if port in (None, 80, 443) else f":{port}")
+    return f"{place}){parts.path or '/'}{'?' + parts.query if parts.query else ''}".lower()
+
+
+def info_record(date: str) -> bytes:
+    """The record that opens a WARC file and says what it holds."""
+    block = b"software: ledgerlens\r\nformat: WARC File Format 1.1\r\n"
+    headers = ["WARC/1.1", "WARC-Type: warcinfo", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}",
+               f"WARC-Filename: {WARC_MEMBER.rsplit('/', 1)[-1]}", "Content-Type: application/warc-fields",
+               f"Content-Length: {len(block)}"]
+    return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 def record_of(page: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP headers and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
                f"WARC-Record-ID: {_name(page)}", f"WARC-Date: {date}",
-               f"WARC-Target-URI: {quote(url or '', safe='!#$%&()*+,/:;=?@[]~' + chr(39))}",
+               f"WARC-Target-URI: {_target(url)}",
                f"WARC-Payload-Digest: sha1:{digest_of(payload)}", "Content-Type: application/http; msgtype=response",
                f"Content-Length: {len(block)}"]
     if refers_to is not None:
@@ -85,24 +116,69 @@ def parse_record(record: bytes) -> tuple:
             size, digest, payload if is_response else None)
 
 
+class Entry(NamedTuple):
+    """Where the record of a page lies in the WARC file."""
+
+    page: int | None
+    url: str | None
+    revisit: bool
+    digest: str
+    offset: int
+    length: int
+
+
+def _index_line(entry: Entry, stamp: str) -> str:
+    target = _target(entry.url)
+    found = {"url": target, "mime": "warc/revisit" if entry.revisit else "text/html", "status": "200",
+             "digest": f"sha1:{entry.digest}", "length": str(entry.length), "offset": str(entry.offset),
+             "filename": WARC_MEMBER.rsplit("/", 1)[-1]}
+    return f"{search_key(target)} {stamp} {json.dumps(found)}\n"
+
+
+def _add_member(archive: zipfile.ZipFile, name: str, chunks: Iterable[bytes]) -> dict[str, object]:
+    """Store a file in the archive; returns its entry in the archive's description."""
+    digest, size = hashlib.sha256(), 0
+    with archive.open(name, "w", force_zip64=True) as member:
+        for chunk in chunks:
+            member.write(chunk)
+            digest.update(chunk)
+            size += len(chunk)
+    return {"name": name.rsplit("/", 1)[-1], "path": name, "hash": f"sha256:{digest.hexdigest()}", "bytes": size}
+
+
 def _write_archive(path: str, pages: Iterator[tuple], date: str) -> int:
-    """Write pages until the archive is full or none is left; returns the number of records."""
+    """Write pages until the archive is full or none is left; returns the number of pages."""
+    entries: list[Entry] = []
+
+    def records() -> Iterator[bytes]:
+        head = gzip.compress(info_record(date), 1, mtime=0)
+        yield head
+        written = len(head)
+        for page, url, payload, refers_to in pages:
+            payload = payload or b""
+            record = gzip.compress(record_of(page, url, payload, refers_to, date), 1, mtime=0)
+            entries.append(Entry(page, url, refers_to is not None, digest_of(payload), written, len(record)))
+            yield record
+            written += len(record)
+            if written >= ARCHIVE_BYTES:
+                break
+
+    def listed() -> Iterator[bytes]:
+        yield json.dumps({"format": "json-pages-1.0", "id": "pages", "title": "All pages"}).encode() + b"\n"
+        for entry in entries:
+            yield json.dumps({"id": _name(entry.page), "url": _target(entry.url), "ts": date}).encode() + b"\n"
+
     system, place = _locate(path)
-    index: list[tuple[int, int, int | None]] = []
+    stamp = re.sub(r"\D", "", date)[:14]
     with system.open_output_stream(place) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as archive:
-        written = 0
-        with archive.open(WARC_MEMBER, "w", force_zip64=True) as member:
-            for page, url, payload, refers_to in pages:
-                record = gzip.compress(record_of(page, url, payload or b"", refers_to, date), 1, mtime=0)
-                member.write(record)
-                index.append((written, len(record), page))
-                written += len(record)
-                if written >= ARCHIVE_BYTES:
-                    break
-        with archive.open(INDEX_MEMBER, "w", force_zip64=True) as member:
-            for offset, length, page in index:
-                member.write(f"{_name(page)} {json.dumps({'offset': offset, 'length': length})}\n".encode())
-    return len(index)
+        resources = [_add_member(archive, WARC_MEMBER, records())]
+        index = sorted(_index_line(entry, stamp).encode() for entry in entries)
+        resources += [_add_member(archive, INDEX_MEMBER, index), _add_member(archive, PAGES_MEMBER, listed())]
+        package = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "software": "ledgerlens",
+                   "resources": resources}
+        described = _add_member(archive, PACKAGE_MEMBER, [json.dumps(package, indent=2).encode()])
+        _add_member(archive, PACKAGE_DIGEST_MEMBER, [json.dumps({"path": PACKAGE_MEMBER, "hash": described["hash"]}).encode()])
+    return len(entries)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int = 0) -> DataFrame:
@@ -149,8 +225,9 @@ def read_archive(path: str) -> Iterator[tuple]:
             if name.startswith("indexes/"):
                 records = members[WARC_MEMBER]
                 for line in file.read_at(index.size, index.offset).splitlines():
-                    entry = json.loads(line.split(b" ", 1)[1])
-                    yield parse_record(gzip.decompress(file.read_at(entry["length"], records.offset + entry["offset"])))
+                    entry = json.loads(line.split(b" ", 2)[2])
+                    yield parse_record(gzip.decompress(
+                        file.read_at(int(entry["length"]), records.offset + int(entry["offset"]))))
 
 
 def read_archives(archives: DataFrame) -> DataFrame:

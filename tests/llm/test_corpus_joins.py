@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
+import json
 import os
 import random
 import re
@@ -195,6 +197,31 @@ def test_archived_pages_come_back(spark):
     assert {doc: row.refers_to for doc, row in found.items() if row.record_type == "revisit"} == {2: 0, 4: 3}
 
 
+def test_archives_hold_all_parts_of_a_package(spark):
+    rows = [(1, "http://www.b.test:80/x y?q=1", b"<p>one</p>"), (2, "http://a.test", b"<p>one</p>"), (3, "http://[", None),
+            (4, None, b"")]
+    pages = spark.createDataFrame(rows, "id long, url string, payload binary").coalesce(1)
+    archive, records = web_archives.write_archives(pages, fresh_workspace(spark, "test-package"), "2026-01-21T00:00:00Z").first()
+    assert records == 4
+    with zipfile.ZipFile(archive.removeprefix("file:")) as package:
+        described = json.loads(package.read("datapackage.json"))
+        assert json.loads(package.read("datapackage-digest.json"))["hash"] == (
+            "sha256:" + hashlib.sha256(package.read("datapackage.json")).hexdigest())
+        assert {part["path"] for part in described["resources"]} == {
+            "archive/data.warc.gz", "indexes/index.cdxj", "pages/pages.jsonl"}
+        for part in described["resources"]:
+            content = package.read(part["path"])
+            assert (part["bytes"], part["hash"]) == (len(content), "sha256:" + hashlib.sha256(content).hexdigest())
+        assert gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
+        index = package.read("indexes/index.cdxj").decode().splitlines()
+        listed = [json.loads(line) for line in package.read("pages/pages.jsonl").decode().splitlines()]
+    assert index == sorted(index)
+    found = {key: json.loads(entry)["mime"] for key, stamp, entry in (line.split(" ", 2) for line in index)}
+    assert found == {"test,b)/x%20y?q=1": "text/html", "test,a)/": "warc/revisit", "http://[": "text/html", "": "warc/revisit"}
+    assert {page["id"]: page["url"] for page in listed[1:]} == {
+        "<urn:page:1>": "http://www.b.test:80/x%20y?q=1", "<urn:page:2>": "http://a.test", "<urn:page:3>": "http://[", "<urn:page:4>": ""}
+
+
 def test_near_duplicates_are_dropped_row_by_row(spark):
     pick = random.Random(8)
     one, two, three = (" ".join("".join(pick.choices("etaoinshr", k=6)) for _ in range(200)) for _ in range(3))
