@@ -42,11 +42,14 @@ CHUNK_BAND = Band(float("inf"), 0.18, 0.74)
 #: A text fails when more than this share of its whole chunks lies outside the chunk band.
 MAX_ODD_CHUNKS = 1 / 3
 
-#: Good texts that limits are fitted to at most.
-SAMPLE = 4_000
-#: Good texts of similar length whose spread is taken together.  With fewer in all, limits lie between the fitted and the
-#: general ones, nearer to the fitted ones the more texts there are.
+#: Good texts of similar length whose spread is taken together, at least.  With fewer in all, limits lie between the fitted
+#: and the general ones, nearer to the fitted ones the more texts there are.
 GROUP = 100
+MOST_GROUPS = 40
+#: Good texts are counted by length and ratio in steps this fine: a part of a doubling of the length, a part of the ratio.
+LENGTH_STEPS, RATIO_STEPS = 32, 1_000
+#: What a text weighs; its chunks share it.
+WEIGHT = 1_000_000_000
 #: Fitted limits lie this many times as far from the median as the outermost hundredth of the good texts.
 #: Rare words raise the ratio a little and encoded bytes by far, so there is more room above.
 ROOM_BELOW, ROOM_ABOVE = 1.5, 2.25
@@ -110,75 +113,95 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
         for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
 
 
-def _spread(ratios: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, float]:
+def _spread(ratios: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     order = np.argsort(ratios)
-    share = np.cumsum(np.ones(len(ratios)) if weights is None else weights[order])
+    share = np.cumsum(weights[order])
     low, middle, high = np.interp([0.01, 0.5, 0.99], share / share[-1], ratios[order])
     return middle - ROOM_BELOW * (middle - low), middle + ROOM_ABOVE * (high - middle)
 
 
 def fit_limits(measured: list[list[float]]) -> Limits:
-    """Limits around good texts, each given as its size, its ratio and the ratios of its chunks.
+    """Limits around good texts, each given as its size, its ratio and the ratios of its chunks."""
+    texts = np.array([[np.log2(row[0]), row[1], 1] for row in measured]).reshape(-1, 3)
+    chunks = np.array([[chunk, 1 / (len(row) - 2), 1] for row in measured for chunk in row[2:]]).reshape(-1, 3)
+    return fit_counted(texts, chunks)
 
-    A cubic in the logarithm of the size follows the ratios, and groups of
-    texts of similar length tell how far they spread around it.  The chunks of
-    a text weigh as much as one text together, so that a few books do not
-    outweigh the rest.
+
+def fit_counted(texts: np.ndarray, chunks: np.ndarray) -> Limits:
+    """Limits around good texts that have been counted.
+
+    ``texts`` has rows of (binary logarithm of the size, ratio, number of
+    texts), ``chunks`` rows of (ratio, weight, number of chunks).  A cubic in
+    the logarithm follows the ratios, and groups of texts of similar length
+    tell how far they spread around it.  The chunks of a text weigh as much as
+    one text together, so that a few books do not outweigh the rest.
     """
-    if not measured:
+    if not len(texts):
         return GENERAL
-    measured = sorted(measured)
-    length = np.log2([row[0] for row in measured])
-    ratio = np.array([row[1] for row in measured])
-    terms = min(4, 1 + 4 * len(measured) // GROUP)
-    powers = np.vander(length - length.mean(), terms)
-    curve = np.linalg.lstsq(powers, ratio, rcond=None)[0]
-    groups = np.array_split(np.arange(len(measured)), max(1, len(measured) // GROUP))
-    middles = [np.median(length[group]) for group in groups]
-    below, above = zip(*(_spread((ratio - powers @ curve)[group]) for group in groups))
-    lengths = np.linspace(length[0], length[-1], 100)
-    expected = np.vander(lengths - length.mean(), terms) @ curve
+    length, ratio, count = texts.T
+    total = count.sum()
+    terms = int(min(4, 1 + 4 * total // GROUP))
+    centre = np.average(length, weights=count)
+    powers = np.vander(length - centre, terms)
+    root = np.sqrt(count)
+    curve = np.linalg.lstsq(powers * root[:, None], ratio * root, rcond=None)[0]
+    # Texts of one length stay together: a length belongs to the group that its middle text falls into.
+    steps, step = np.unique(length, return_inverse=True)
+    held = np.bincount(step, weights=count)
+    group = ((np.cumsum(held) - held / 2) * min(MOST_GROUPS, max(1, total // GROUP)) // total)[step]
+    members = [group == number for number in np.unique(group)]
+    middles = [np.average(length[member], weights=count[member]) for member in members]
+    below, above = zip(*(_spread((ratio - powers @ curve)[member], count[member]) for member in members))
+    lengths = np.linspace(steps[0], steps[-1], 100)
+    expected = np.vander(lengths - centre, terms) @ curve
     general = np.array([general_band(2 ** at)[1:] for at in lengths])
-    chunks = np.array([chunk for row in measured for chunk in row[2:]])
-    weights = np.array([1 / (len(row) - 2) for row in measured for _ in row[2:]])
 
-    def known(fitted: np.ndarray | float, otherwise: np.ndarray | float, count: int) -> np.ndarray | float:
-        share = min(1, count / GROUP)
+    def known(fitted: np.ndarray | float, otherwise: np.ndarray | float, number: float) -> np.ndarray | float:
+        share = min(1, number / GROUP)
         return share * fitted + (1 - share) * otherwise
 
-    of_chunks = _spread(chunks, weights) if len(chunks) else CHUNK_BAND[1:]
-    return Limits(lengths, known(expected + np.interp(lengths, middles, below), general[:, 0], len(measured)),
-                  known(expected + np.interp(lengths, middles, above), general[:, 1], len(measured)),
-                  Band(float("inf"), *(float(known(fitted, otherwise, len(chunks)))
+    of_chunks = _spread(chunks[:, 0], chunks[:, 1]) if len(chunks) else CHUNK_BAND[1:]
+    return Limits(lengths, known(expected + np.interp(lengths, middles, below), general[:, 0], total),
+                  known(expected + np.interp(lengths, middles, above), general[:, 1], total),
+                  Band(float("inf"), *(float(known(fitted, otherwise, chunks[:, 2].sum()))
                                        for fitted, otherwise in zip(of_chunks, CHUNK_BAND[1:]))))
 
 
-def learn_limits(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Limits:
-    """Limits fitted to up to ``sample`` texts labelled as good, picked by a hash of their ids.
+def learn_limits(docs: DataFrame, labels: DataFrame) -> Limits:
+    """Limits fitted to all texts labelled as good.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, quality) with 1 for good
-    texts.  Texts that fail the other rules are left out.
+    texts.  Texts that fail the other rules are left out.  The executors
+    measure and count the texts, so that what is fitted has a bounded size,
+    however many there are.  Texts are measured before they meet their labels:
+    only the measures are shuffled.
     """
-    good = (labels.where("doc_id is not null and quality = 1").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    good = labels.where("doc_id is not null and quality = 1").select("doc_id").distinct()
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<array<long>>")
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """For the text and each of its chunks: length step (NULL for a chunk), ratio step and weight."""
         compressor = zstandard.ZstdCompressor(level=3)
 
-        def measure(text: bytes) -> list[float] | None:
+        def measure(text: bytes) -> list[list[int | None]]:
             words = text.split()
             if fails_base(words, repeated_words(words)):
-                return None
+                return []
             ratio, chunks = compression(text, compressor)
-            return [len(text), ratio, *chunks]
+            return [[round(np.log2(len(text)) * LENGTH_STEPS), round(ratio * RATIO_STEPS), WEIGHT],
+                    *([None, round(chunk * RATIO_STEPS), WEIGHT // len(chunks)] for chunk in chunks)]
 
         for texts in batches:
-            yield pa.array([measure(text.as_py() or b"") for text in texts], pa.list_(pa.float64()))
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id").select(
-        measures(F.col("text").cast("binary")).alias("measured")).collect()
-    return fit_limits([row.measured for row in rows if row.measured])
+            yield pa.array([measure(text.as_py() or b"") for text in texts], pa.list_(pa.list_(pa.int64())))
+
+    measured = docs.select("doc_id", measures(F.col("text").cast("binary")).alias("measured")).join(good, "doc_id")
+    cell = F.col("cell")
+    counted = (measured.select(F.explode("measured").alias("cell"))
+               .groupBy(cell[0].alias("length"), cell[1].alias("ratio"))
+               .agg(F.count(F.lit(1)).alias("number"), F.sum(cell[2]).alias("weight")).collect())
+    texts = [[row.length / LENGTH_STEPS, row.ratio / RATIO_STEPS, row.number] for row in counted if row.length is not None]
+    chunks = [[row.ratio / RATIO_STEPS, row.weight / WEIGHT, row.number] for row in counted if row.length is None]
+    return fit_counted(np.array(sorted(texts)).reshape(-1, 3), np.array(sorted(chunks)).reshape(-1, 3))
 
 
 def judge(text: bytes, compressor: zstandard.ZstdCompressor, limits: Limits = GENERAL) -> tuple:

@@ -163,6 +163,18 @@ def test_limits_move_with_the_number_of_good_texts():
     assert quality_rules.fit_limits(good + book).chunk.highest < 0.6
 
 
+def test_limits_are_fitted_to_all_good_texts(spark):
+    """One good text of 5,000 is far longer than the others; the limits reach up to its length, whatever its id."""
+    ids = spark.range(5_000).withColumnRenamed("id", "doc_id")
+    for last in (F.xxhash64("doc_id"), F.col("doc_id")):
+        long = ids.orderBy(last.desc()).first()[0]
+        words = F.transform(F.sequence(F.lit(1), F.when(F.col("doc_id") == long, 5_000).otherwise(60)),
+                            lambda at: F.substring(F.sha2(F.concat_ws(" ", "doc_id", at), 256), 1, 5))
+        docs = ids.select("doc_id", F.array_join(words, " ").alias("text"))
+        limits = quality_rules.learn_limits(docs, ids.withColumn("quality", F.lit(1)))
+        assert abs(limits.lengths[-1] - np.log2(5_000 * 6)) < 0.1
+
+
 def test_main_text_on_pages_it_was_not_trained_on(spark):
     right = total = 0
     for page in labelled_pages(100, seed=5):
