@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import day_of
 from ledgerlens.functions.money import MONEY_SUM
-from ledgerlens.operators.patterns import present_in, skew_safe_join
+from ledgerlens.operators.patterns import present_in, skew_safe_join, spread_by
 from ledgerlens.sources.schemas import CANCELLED, STORED_SPECS
 from ledgerlens.sources.tables import Shop
 from ledgerlens.sources.versions import ROWS, Version, read
@@ -40,10 +40,12 @@ def daily_sales(shop: Shop, days: DataFrame | None = None) -> DataFrame:
         orders = orders.join(days, "day", "left_semi")
         lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
     owners = present_in(shop.products.select(F.col("id").alias("product_id"), "category_id"), "category_id", shop.categories)
-    sold = skew_safe_join(lines, owners, "product_id", salt_by=["order_id"]).join(orders, "order_id")
+    owned = skew_safe_join(lines, owners, "product_id", salt_by=["order_id"])
+    sold = spread_by(owned, "order_id").join(orders, "order_id")
     per_order = sold.groupBy("order_id", "user_id", "day", "category_id").agg(
         F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"))
-    per_buyer = per_order.groupBy("user_id", "day", "category_id").agg(
+    buyer = ["user_id", "day", "category_id"]
+    per_buyer = spread_by(per_order, *buyer).groupBy(*buyer).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     return per_buyer.groupBy("day", "category_id").agg(
         F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"), F.sum("units").alias("units"),

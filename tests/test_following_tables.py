@@ -63,3 +63,9 @@ def test_refreshed_summary_equals_one_built_anew(spark, odd):
     assert {row.day for row in written} == {day for day, _ in changed}
     again = SS.refresh_summary(spark, folder, after, after, run=2)
     assert rows(again) == new and again.where(F.col("changed")).isEmpty()
+
+
+def test_sales_are_added_up_in_partitions_that_stay_apart(spark, sf001):
+    """Merged partitions would be sorted and added up as one, in the memory of one task."""
+    text = SS.daily_sales(load_shop(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert text.count("REPARTITION_BY_NUM") >= 2
