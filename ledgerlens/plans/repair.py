@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.patterns import spread_by
 from ledgerlens.operators.rules import missing_parent_keys, records, row_checks
 from ledgerlens.sources.schemas import STATUSES, STORED_SPECS, TableSpec
 from ledgerlens.sources.tables import Shop
@@ -28,7 +29,7 @@ def broken_rows(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -
 
 def later_repeats(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Ids of rows that share ``key`` with a row of a lower id."""
-    firsts = df.groupBy(*key).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = spread_by(df.select("id", *key), *key).groupBy(*key).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return df.select("id", *key).join(firsts, list(key)).where("id > first").select("id")
 
 

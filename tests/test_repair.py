@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import seed
+from ledgerlens.operators.rules import missing_parent_keys
 from ledgerlens.plans.quality import stored_table_violations
-from ledgerlens.plans.repair import repair
+from ledgerlens.plans.repair import later_repeats, repair
 from ledgerlens.session import fresh_workspace
 from ledgerlens.sources.schemas import STORED_SPECS
 from ledgerlens.sources.tables import Shop, load_shop
@@ -42,3 +43,11 @@ def test_removals_spread_to_all_rows_below(spark):
 def test_empty_tables(spark):
     shop = Shop(*(table.limit(0) for table in seed.seed_shop(spark)))
     assert repair(shop, fresh_workspace(spark, "test-repair")).collect() == []
+
+
+def test_keys_are_compared_in_partitions_that_stay_apart(spark):
+    """Merged partitions would hold the keys of many tasks in the memory of one."""
+    users = seed.seed_shop(spark).users
+    for found in (later_repeats(users, ("email",)), missing_parent_keys(users, "id", users)):
+        assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+        assert found.isEmpty()
