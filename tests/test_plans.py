@@ -58,3 +58,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_lines_are_joined_to_orders_in_partitions_that_stay_apart(spark, sf001):
+    """Merged partitions would be sorted and added up as one, in the memory of one task."""
+    assert "REPARTITION_BY_NUM" in plan(jobs.monthly_revenue_by_category(spark, sf001))
