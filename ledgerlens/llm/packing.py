@@ -72,6 +72,7 @@ def pieces(text: Column, ranks_file: str, capacity: int = CAPACITY) -> Column:
                               "ids_crc32": zlib.crc32(ids[4 * start:4 * (start + length)])}
                              for i, (start, length) in enumerate(cut(len(ids) // 4, capacity))])
             yield pa.array(rows, kind)
+        encoder.clear()  # the worker lives on, and later steps need the memory
 
     return cut_texts(text)
 

@@ -6,13 +6,18 @@ is fitted to these features by dual coordinate descent.  Next to the words
 themselves the n-grams cover their shapes, with a sign for a word that repeats
 the one before.  Shapes carry over to words and languages that the labelled
 texts lack.
+
+N-grams are hashed to a fixed number of cells, so a model has one size however
+many texts it learns from.  All labelled texts take part: they are dealt into
+groups of bounded size, a model is fitted to each group, and the mean of these
+models is the result.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,40 +28,60 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import ensure_checkpoint_dir
 
-#: Labelled texts that a model is fitted on at most.
-SAMPLE = 4_000
-#: An n-gram needs this many labelled texts to count.
-LEAST_TEXTS = 3
+#: Labelled texts that one of the averaged models is fitted to, about.
+GROUP = 4_000
+#: Texts of each class that a group has, about, if there are that many.
+LEAST_OF_A_CLASS = 20
+#: Cells that n-grams are hashed to: what fits 16 bits.
+CELLS = 1 << 16
+#: Odd factors for the shapes of a word and the two after it, and for the word itself.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
+#: Stands for the shape of a word that repeats the one before.
+REPEATED = 1
 RUNS = regex.compile(r"(\p{Lu}+)|(\p{L}+)|(\p{N}+)")
-#: Words whose shapes one Python worker remembers.
-REMEMBERED = 300_000
+#: Words whose hashes one Python worker remembers.
+REMEMBERED = 50_000
 
 
-@lru_cache(maxsize=REMEMBERED)
 def shape(word: str) -> str:
     """The word with runs of capitals, other letters and digits as A, a and 0; cut after 8 characters."""
+    letters = word.rstrip(".,")
+    if letters.isalpha():  # most words, and faster than the pattern
+        if letters.islower():
+            return ("a" + word[len(letters):])[:8]
+        if letters[0].isupper() and letters[1:].islower():
+            return ("Aa" + word[len(letters):])[:8]
     return RUNS.sub(lambda run: "Aa0"[run.lastindex - 1], word)[:8]
 
 
-def ngrams(text: str) -> set[str | tuple[str, ...]]:
-    """Distinct lower-case words, and n-grams of one to three word shapes as tuples."""
-    words = text.split()
-    shapes = [shape(word) for word in words]
-    for i, (before, word) in enumerate(pairwise(words), 1):
-        if word == before:
-            shapes[i] = "="
-    return {*map(str.lower, words), *zip(shapes), *zip(shapes, shapes[1:]), *zip(shapes, shapes[1:], shapes[2:])}
+@lru_cache(maxsize=REMEMBERED)
+def hashes(word: str) -> int:
+    """Checksums of the lower-case word, in the upper 32 bits, and of its shape."""
+    return zlib.crc32(word.lower().encode()) << 32 | zlib.crc32(shape(word).encode())
+
+
+def cells(text: str) -> np.ndarray:
+    """Distinct cells of the lower-case words and of the n-grams of one to three word shapes, ascending."""
+    words = np.array([hashes(word) for word in text.split()], dtype=np.uint64)
+    shapes = words & np.uint64(0xFFFFFFFF)
+    shapes[1:][words[1:] == words[:-1]] = REPEATED
+    one = shapes * FACTORS[0]
+    two = one[:-1] + shapes[1:] * FACTORS[1]
+    three = two[:-1] + shapes[2:] * FACTORS[2]
+    grams = np.concatenate([(words >> np.uint64(32)) * FACTORS[3], one + FACTORS[1], two + FACTORS[2], three + FACTORS[3]])
+    found = np.zeros(CELLS, dtype=bool)
+    found[grams >> np.uint64(48)] = True
+    return np.flatnonzero(found)
 
 
 class Model(NamedTuple):
-    weights: dict[str | tuple[str, ...], float]
+    weights: np.ndarray
     bias: float
     slope: float
     shift: float
 
     def margin(self, text: str) -> float:
-        weights = self.weights
-        return self.bias + sum(weights[gram] for gram in ngrams(text) if gram in weights)
+        return self.bias + float(self.weights[cells(text)].sum())
 
     def score(self, text: str) -> float:
         """Chance that the text is good."""
@@ -107,68 +132,69 @@ def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
-def fit_model(grams: list[set[str | tuple[str, ...]]], good: np.ndarray) -> Model:
-    """Fit a model to the n-grams of labelled texts.
+def fit_model(texts: list[np.ndarray], good: np.ndarray) -> Model:
+    """Fit a model to the cells of labelled texts of both classes.
 
     The curve from margins to scores is fitted on margins of texts that the
-    weights were not fitted on, in two halves.  With labels of one class only,
-    or none, the score is constant.
+    weights were not fitted on, in two halves.
     """
-    if good.all() or not good.any():
-        return Model({}, 0.0, 0.0, 5.0 if len(good) and good.all() else -5.0 if len(good) else 0.0)
-    times: dict[str | tuple[str, ...], int] = {}
-    for text in grams:
-        for gram in text:
-            times[gram] = times.get(gram, 0) + 1
-    index = {gram: i for i, gram in enumerate(g for g, n in times.items() if n >= LEAST_TEXTS)}
-    bias = len(index)
-    rows = [np.array(sorted(index[gram] for gram in text if gram in index) + [bias]) for text in grams]
+    rows = [np.append(text, CELLS) for text in texts]
     margins = np.zeros(len(rows))
     for half in (0, 1):
         inside = np.arange(len(rows)) % 2 == half
-        weights = _fit_weights([rows[i] for i in np.flatnonzero(inside)], good[inside], bias + 1)
+        weights = _fit_weights([rows[i] for i in np.flatnonzero(inside)], good[inside], CELLS + 1)
         for i in np.flatnonzero(~inside):
             margins[i] = weights[rows[i]].sum()
-    weights = _fit_weights(rows, good, bias + 1)
-    return Model({gram: float(weights[i]) for gram, i in index.items() if weights[i]}, float(weights[bias]),
-                 *_calibrate(margins, good))
+    weights = _fit_weights(rows, good, CELLS + 1)
+    return Model(weights[:-1], float(weights[-1]), *_calibrate(margins, good))
+
+
+def _fit_group(rows: pa.Table) -> pa.Table:
+    """The numbers of a group's model, zeros left out: weights by cell, then bias, slope and shift."""
+    rows = rows.sort_by([("place", "ascending"), ("good", "ascending")])
+    model = fit_model([np.frombuffer(text.as_py(), dtype="<u2").astype(np.int64) for text in rows.column("cells")],
+                      rows.column("good").to_numpy())
+    numbers = np.append(model.weights, model[1:])
+    set_ones = np.flatnonzero(numbers)
+    return pa.table({"number": set_ones, "value": numbers[set_ones]})
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit a model on up to ``sample`` labelled texts, picked by a hash of their ids.
+def train(docs: DataFrame, labels: DataFrame, group: int = GROUP) -> Model:
+    """Fit a model to all labelled texts.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, quality) with 1 for good
-    and 0 for bad texts; rows with NULL in either are left out.  The executors
-    split the texts and count; the driver gets the n-grams that several texts
-    of the sample have.
+    and 0 for bad texts; rows with NULL in either are left out.  Texts are
+    dealt into groups of about ``group`` by a hash; those of a very rare class
+    go to several groups each, so that none lacks it.  The executors fit the
+    groups and add up their models.  With labels of one class only, or none,
+    the score is constant.  Texts are hashed before they meet their labels:
+    only the cells are shuffled.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    picked = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "quality").limit(sample))
 
-    @F.arrow_udf("array<string>")
-    def joined_ngrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("binary")
+    def packed_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([sorted(g if isinstance(g, str) else "\t" + "\t".join(g) for g in ngrams(t.as_py() or ""))
-                            for t in texts], pa.list_(pa.string()))
-
-    texts = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-             .select("doc_id", "quality", joined_ngrams("text").alias("grams")).repartition(8).checkpoint()
-             .withColumn("row", F.monotonically_increasing_id()))
-    held = texts.select("row", F.explode("grams").alias("gram"))
-    common = held.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS).select("gram")
-    left = held.join(common, "gram", "left_semi").groupBy("row").agg(F.collect_list("gram").alias("grams"))
-    rows = texts.drop("grams").join(left, "row", "left").select("doc_id", "quality", F.coalesce("grams", F.array()).alias("grams"))
-    known: dict[str, str | tuple[str, ...]] = {}  # equal n-grams are kept once
-
-    def gram_of(joined: str) -> str | tuple[str, ...]:
-        if joined not in known:
-            known[joined] = tuple(joined[1:].split("\t")) if joined.startswith("\t") else joined
-        return known[joined]
-
-    found = sorted(((row.doc_id, row.quality, sorted(row.grams)) for row in rows.toLocalIterator()))
-    grams = [set(map(gram_of, row[2])) for row in found]
-    return fit_model(grams, np.array([row[1] == 1 for row in found], dtype=bool))
+            yield pa.array([cells(text.as_py() or "").astype("<u2").tobytes() for text in texts], pa.binary())
+
+    known = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    texts = docs.select("doc_id", packed_cells("text").alias("cells")).join(known, "doc_id").select(
+        F.xxhash64("doc_id", "cells").alias("place"), "good", "cells").checkpoint()
+    n, n_good = texts.agg(F.count(F.lit(1)), F.count_if("good")).first()
+    rarer = min(n_good, n - n_good)
+    if not rarer:
+        return Model(np.zeros(CELLS), 0.0, 0.0, 5.0 if n_good else -5.0 if n else 0.0)
+    groups = max(1, round(n / group))
+    copies = min(groups, -(-groups * LEAST_OF_A_CLASS // rarer))
+    is_rarer = F.col("good") == F.lit(n_good == rarer)
+    turns = F.sequence(F.lit(0), F.when(is_rarer, copies - 1).otherwise(0))
+    dealt = texts.select("*", F.explode(turns).alias("turn")).withColumn(
+        "dealt", F.pmod(F.pmod("place", F.lit(groups)) + F.col("turn"), F.lit(groups)))
+    total = dealt.groupBy("dealt").applyInArrow(_fit_group, "number long, value double").groupBy("number").agg(
+        F.sum("value").alias("value")).toArrow()
+    numbers = np.zeros(CELLS + 3)
+    numbers[total.column("number").to_numpy()] = total.column("value").to_numpy() / groups
+    return Model(numbers[:CELLS], *numbers[CELLS:].tolist())
 
 
 def score(text: Column, model: Model) -> Column:

@@ -126,6 +126,23 @@ def test_classifier_tells_shouting_from_prose(spark, odd_rows):
     assert quality_classifier.train(docs, docs.limit(0)).score("any") == 0.5
 
 
+def test_classifier_learns_from_every_labelled_text(spark):
+    """Each made-up word is in three of 12,000 texts, all good or all bad, so a part of the texts would not tell."""
+    docs = spark.range(12_000).selectExpr("id as doc_id", "cast(id % 4000 % 2 as int) as quality",
+                                          "translate(cast(10000 + id % 4000 as string), '0123456789', 'abcdefghij') as text")
+    model = quality_classifier.train(docs, docs)
+    words = docs.where("doc_id < 4000").select("text", "quality").collect()
+    assert sum((model.score(row.text) >= 0.5) == (row.quality == 1) for row in words) > 0.9 * len(words)
+
+
+def test_classifier_knows_a_rare_class_in_every_group(spark):
+    """Made-up texts: 3 of 2,000 are bad, fewer than there are groups."""
+    docs = spark.range(2_000).selectExpr("id as doc_id", "cast(id >= 3 as int) as quality",
+                                         "if(id < 3, 'BUY 1 NOW', 'a calm line') as text")
+    model = quality_classifier.train(docs, docs, group=100)
+    assert model.score("BUY 1 NOW") < 0.5 < model.score("a calm line")
+
+
 @pytest.mark.parametrize("page, texts", [
     ("<p>So <math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></mrow>"
      "<annotation encoding='tex'>a=b^2</annotation></semantics></math> holds.<p>Next", ["So a=b2 holds.", "Next"]),
