@@ -34,6 +34,8 @@ GROUP = 4_000
 LEAST_OF_A_CLASS = 20
 #: Cells that n-grams are hashed to: what fits 16 bits.
 CELLS = 1 << 16
+#: Bits that ids of labelled texts are marked in: 8 MB for any number of ids.
+MARKS = 1 << 26
 #: Odd factors for the shapes of a word and the two after it, and for the word itself.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 #: Stands for the shape of a word that repeats the one before.
@@ -159,6 +161,18 @@ def _fit_group(rows: pa.Table) -> pa.Table:
     return pa.table({"number": set_ones, "value": numbers[set_ones]})
 
 
+def _mark() -> Column:
+    """The bit that stands for a document's id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def _is_marked() -> Column:
+    """Whether the id's bit is set in the bitmap ``marks`` of its ``bucket``."""
+    place = F.bitmap_bit_position(_mark())
+    byte = F.conv(F.hex(F.substring("marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (F.bitmap_bucket_number(_mark()) == F.col("bucket")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+
+
 def train(docs: DataFrame, labels: DataFrame, group: int = GROUP) -> Model:
     """Fit a model to all labelled texts.
 
@@ -167,8 +181,12 @@ def train(docs: DataFrame, labels: DataFrame, group: int = GROUP) -> Model:
     dealt into groups of about ``group`` by a hash; those of a very rare class
     go to several groups each, so that none lacks it.  The executors fit the
     groups and add up their models.  With labels of one class only, or none,
-    the score is constant.  Texts are hashed before they meet their labels:
-    only the cells are shuffled.
+    the score is constant.
+
+    A first pass over the ids alone counts the labelled texts and marks their
+    ids in a bitmap of fixed size.  Only texts with a marked id are hashed and
+    shuffled, as cells; the join with the labels drops the few others that
+    share a bit.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -178,12 +196,16 @@ def train(docs: DataFrame, labels: DataFrame, group: int = GROUP) -> Model:
             yield pa.array([cells(text.as_py() or "").astype("<u2").tobytes() for text in texts], pa.binary())
 
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
-    texts = docs.select("doc_id", packed_cells("text").alias("cells")).join(known, "doc_id").select(
-        F.xxhash64("doc_id", "cells").alias("place"), "good", "cells").checkpoint()
-    n, n_good = texts.agg(F.count(F.lit(1)), F.count_if("good")).first()
+    marks = docs.select("doc_id").join(known, "doc_id").groupBy(F.bitmap_bucket_number(_mark()).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(_mark())).alias("marks"),
+        F.count(F.lit(1)).alias("n"), F.count_if("good").alias("n_good")).checkpoint()
+    n, n_good = marks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n", "n_good"))).first()
     rarer = min(n_good, n - n_good)
     if not rarer:
         return Model(np.zeros(CELLS), 0.0, 0.0, 5.0 if n_good else -5.0 if n else 0.0)
+    marked = docs.select("doc_id", "text").join(F.broadcast(marks.select("bucket", "marks")), _is_marked(), "left_semi")
+    texts = marked.select("doc_id", packed_cells("text").alias("cells")).join(known, "doc_id").select(
+        F.xxhash64("doc_id", "cells").alias("place"), "good", "cells")
     groups = max(1, round(n / group))
     copies = min(groups, -(-groups * LEAST_OF_A_CLASS // rarer))
     is_rarer = F.col("good") == F.lit(n_good == rarer)

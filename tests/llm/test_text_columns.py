@@ -135,6 +135,23 @@ def test_classifier_learns_from_every_labelled_text(spark):
     assert sum((model.score(row.text) >= 0.5) == (row.quality == 1) for row in words) > 0.9 * len(words)
 
 
+def test_classifier_hashes_only_labelled_texts(spark, monkeypatch):
+    """A twentieth of the made-up texts has labels, one of them two; ids are of different types."""
+    hashed, cells = spark.sparkContext.accumulator(0), quality_classifier.cells
+
+    def counted(text: str) -> np.ndarray:
+        hashed.add(1)
+        return cells(text)
+
+    docs = spark.range(4_000).selectExpr("id as doc_id", "if(id % 40 = 0, 'BUY 1 NOW', 'a calm line') as text")
+    labels = spark.range(0, 4_000, 20).selectExpr("cast(id as int) as doc_id", "cast(id % 40 > 0 as int) as quality")
+    with monkeypatch.context() as patch:
+        patch.setattr(quality_classifier, "cells", counted)
+        model = quality_classifier.train(docs, labels.union(labels.where("doc_id = 20")))
+    assert hashed.value == 200
+    assert model.score("BUY 1 NOW") < 0.5 < model.score("a calm line")
+
+
 def test_classifier_knows_a_rare_class_in_every_group(spark):
     """Made-up texts: 3 of 2,000 are bad, fewer than there are groups."""
     docs = spark.range(2_000).selectExpr("id as doc_id", "cast(id >= 3 as int) as quality",
